@@ -28,11 +28,16 @@ def json_array(cols: list[str]) -> Column:
     return F.to_json(F.array(*[F.col(c).cast("variant") for c in cols]))
 
 
-def report_rows(step: int, df: DataFrame, order: list[Column | str], as_array: bool = False) -> DataFrame:
-    """Rows ``(step, row_no, row)`` of one statement's result, numbered in ``order``."""
-    cols = df.columns
+def report_rows(
+    step: int, df: DataFrame, order: list[Column | str], as_array: bool = False, columns: list[str] | None = None
+) -> DataFrame:
+    """Rows ``(step, row_no, row)`` of one statement's result, numbered in ``order``.
+
+    ``row`` holds ``columns`` (default: all of them); ``order`` may use any column.
+    """
+    cols = columns or df.columns
     row = json_array(cols) if as_array else json_object(cols)
-    numbered = number_rows(df.select(*cols), order)
+    numbered = number_rows(df, order)
     return numbered.select(F.lit(step).cast("bigint").alias("step"), F.col("row_no").cast("bigint"), row.alias("row"))
 
 
