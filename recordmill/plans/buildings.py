@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.infer import INFERRED_FIELDS, infer_value
+from recordmill.plans import sql_blocks as S
 from recordmill.functions.text import parse_bool_text, parse_long
 from recordmill.operators.dedup import first_per_key
 from recordmill.operators.summary import summary, top_k
@@ -129,3 +130,39 @@ def buildings_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         .unionByName(report_rows(4, step4, order_top("views")))
     )
     return publish(spark, report, f"{out_dir}/report")
+
+
+# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+_B = S.buildings()
+LOADED_BUILDINGS_SQL = f"WITH {_B} SELECT * FROM buildings"
+BUILDING_QUARANTINE_SQL = f"""WITH {_B}
+SELECT file, end_line_no, reason FROM b_typed WHERE reason IS NOT NULL
+UNION ALL
+SELECT file, end_line_no, 'duplicate_id' FROM b_ranked WHERE rn > 1"""
+BUILDING_VALUE_TYPES_SQL = f"""WITH {S.kv_records('building_lines', 'b')},
+typed AS (
+  SELECT f.file, f.end_line_no, f.key, f.value,
+    CASE WHEN contains(f.value, '.') AND regexp_full_match(f.value, {S.DOTTED_PATTERN})
+         THEN TRY_CAST(f.value AS DOUBLE) END AS d,
+    lower(f.value) IN ('true', 'false') AS b,
+    {S.as_int('f.value')} AS i
+  FROM b_fields f JOIN b_ends e USING (file, end_line_no)
+)
+SELECT file, end_line_no, key,
+  CASE WHEN d IS NOT NULL THEN 'double' WHEN b THEN 'boolean' WHEN i IS NOT NULL THEN 'long' ELSE 'string' END AS kind,
+  CASE WHEN d IS NULL AND NOT b THEN i END AS long_value,
+  d AS double_value,
+  CASE WHEN d IS NULL AND b THEN lower(value) = 'true' END AS bool_value,
+  value AS text_value
+FROM typed"""
+CHEAPEST_BUILDINGS_SQL = f"WITH {_B} SELECT * FROM buildings ORDER BY prob_price NULLS FIRST, id LIMIT 14"
+BUILDING_PRICE_STATS_SQL = f"""WITH {_B}
+SELECT sum(prob_price)::BIGINT AS sum_prob_price, min(prob_price) AS min_prob_price,
+  max(prob_price) AS max_prob_price, avg(prob_price) AS avg_prob_price FROM buildings"""
+BUILDINGS_PER_CITY_SQL = f"WITH {_B} SELECT city, count(*) AS building_count FROM buildings GROUP BY city"
+LEAST_VIEWED_AFTER_1800_SQL = f"""WITH {_B}
+SELECT * FROM buildings WHERE year > 1800 ORDER BY views NULLS FIRST, id LIMIT 14"""
+BUILDING_PRICE_STATS_BY_CITY_SQL = f"""WITH {_B}
+SELECT city, count(*) AS building_count, sum(prob_price)::BIGINT AS sum_prob_price,
+  min(prob_price) AS min_prob_price, max(prob_price) AS max_prob_price, avg(prob_price) AS avg_prob_price
+FROM buildings GROUP BY city"""

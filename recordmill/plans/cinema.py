@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.operators.summary import top_k
+from recordmill.plans import sql_blocks as S
 from recordmill.sinks.export import empty_step, report_rows
 from recordmill.sinks.store import publish
 
@@ -265,3 +266,46 @@ def cinema_report_job(
     texts = spark.createDataFrame(sorted(STATEMENTS.items()), "step bigint, query string")
     written = publish(spark, report.join(F.broadcast(texts), "step", "inner"), f"{out_dir}/report")
     return written.select("step", "row_no", "row")
+
+
+# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+_C = S.cinema()
+_CR = f"{_C},{S.rerated()}"
+CINEMA_LOAD_COUNTS_SQL = f"""WITH {_C}
+SELECT 'films' AS table_name, count(*) FILTER (WHERE problem IS NULL) AS loaded_rows,
+  count(*) FILTER (WHERE problem IS NOT NULL) AS quarantined_rows FROM f_films
+UNION ALL
+SELECT 'sessions', count(*) FILTER (WHERE problem IS NULL), count(*) FILTER (WHERE problem IS NOT NULL) FROM f_sessions
+UNION ALL
+SELECT 'tickets', count(*) FILTER (WHERE problem IS NULL), count(*) FILTER (WHERE problem IS NOT NULL) FROM f_tickets"""
+CINEMA_CONSTRAINT_VIOLATIONS_SQL = f"""WITH {_C}
+SELECT DISTINCT 'films' AS table_name, film_id AS key_value, problem, row_count FROM f_films WHERE problem IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'sessions', session_id, problem, row_count FROM f_sessions WHERE problem IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'tickets', ticket_id, problem, row_count FROM f_tickets WHERE problem IS NOT NULL"""
+TOP_RATED_FILMS_SQL = f"""WITH {_C}
+SELECT title, genre, rating FROM l_films WHERE rating > 8.5 ORDER BY rating DESC, film_id LIMIT 2"""
+TICKETS_OVER_10_SQL = f"WITH {_C} SELECT count(*) AS ticket_count FROM l_tickets WHERE price > 10"
+SESSIONS_PER_FILM_SQL = f"WITH {_C} SELECT film_id, count(*) AS session_count FROM l_sessions GROUP BY film_id"
+AVG_TICKET_PRICE_SQL = f"WITH {_C} SELECT avg(price) AS avg_price FROM l_tickets"
+RERATED_FILMS_SQL = f"WITH {_CR} SELECT * FROM r_films"
+ACTION_SHOWTIMES_SQL = f"""WITH {_CR}
+SELECT f.title, s.date, s.time FROM r_films f JOIN l_sessions s ON f.film_id = s.film_id WHERE f.genre = 'Action'"""
+FILMS_ON_DATE_SQL = f"""WITH {_CR}
+SELECT title FROM r_films WHERE film_id IN (SELECT film_id FROM l_sessions WHERE date = '2024-03-08')"""
+SESSION_ORPHANS_SQL = f"""WITH {_C}
+SELECT session_id, film_id FROM l_sessions WHERE film_id NOT IN (SELECT film_id FROM l_films)"""
+TICKET_ORPHANS_SQL = f"""WITH {_C}
+SELECT ticket_id, session_id FROM l_tickets WHERE session_id NOT IN (SELECT session_id FROM l_sessions)"""
+FILMS_WITHOUT_SESSIONS_SQL = f"""WITH {_C}
+SELECT film_id, title FROM l_films f WHERE NOT EXISTS (SELECT 1 FROM l_sessions s WHERE s.film_id = f.film_id)"""
+TICKETS_PER_SESSION_SQL = f"""WITH {_C}
+SELECT s.session_id, count(t.ticket_id) AS ticket_count, coalesce(sum(t.price), 0.0) AS revenue
+FROM l_sessions s LEFT JOIN l_tickets t ON t.session_id = s.session_id GROUP BY s.session_id"""
+DOUBLE_BOOKED_SEATS_SQL = f"""WITH {_C}
+SELECT session_id, seat, count(*) AS ticket_count FROM l_tickets GROUP BY session_id, seat HAVING count(*) >= 2"""
+TICKET_REVENUE_PER_FILM_SQL = f"""WITH {_C}
+SELECT s.film_id, count(*) AS ticket_count, sum(t.price) AS total_price, min(t.price) AS min_price,
+  max(t.price) AS max_price, avg(t.price) AS avg_price
+FROM l_tickets t JOIN l_sessions s ON s.session_id = t.session_id GROUP BY s.film_id"""

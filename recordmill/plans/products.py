@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordmill.operators.numbering import dense_number, suffix_min
 from recordmill.operators.replay import APPLIED, REMOVED, SKIPPED, replay, replay_events
 from recordmill.operators.summary import top_k
+from recordmill.plans import sql_blocks as S
 from recordmill.schemas import PRODUCT_COLUMNS
 from recordmill.sinks.export import report_rows
 from recordmill.sinks.store import SnapshotStore, publish
@@ -248,3 +249,43 @@ def products_report_job(spark: SparkSession, docs: DataFrame, log: DataFrame, ou
         .unionByName(report_rows(4, four, _cheap_cosmetics_order(), columns=["name", "price"]))
     )
     return publish(spark, report, f"{out_dir}/report")
+
+
+# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+_P = S.products()
+_PR = f"{_P},{S.changes()},{S.replay()}"
+LOADED_PRODUCTS_SQL = f"WITH {_P} SELECT * FROM products"
+PRODUCT_NAME_CONFLICTS_SQL = f"WITH {_P} SELECT seq, name, kept_seq FROM p_marked WHERE seq > kept_seq"
+CHANGE_LOG_SQL = f"WITH {S.changes()} SELECT * FROM changes"
+REPLAYED_PRODUCTS_SQL = f"WITH RECURSIVE {_PR} SELECT * FROM replayed"
+CHANGE_OUTCOMES_SQL = f"""WITH RECURSIVE {_PR}
+SELECT c.seq, coalesce(s.outcome, 'skipped') AS outcome
+FROM c_split c LEFT JOIN steps s ON s.seq = c.seq"""
+PRODUCT_STATE_HISTORY_SQL = f"""WITH RECURSIVE {_PR}
+SELECT seq, id, price, quantity, "isAvailable", update_count, alive FROM steps
+WHERE outcome IN ('applied', 'removed')"""
+UNKNOWN_CHANGE_TARGETS_SQL = f"""WITH {_P},{S.changes()}
+SELECT name, count(*) AS change_count FROM changes c
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.name = c.name) GROUP BY name"""
+BUSIEST_CHANGE_TARGETS_SQL = f"""WITH {S.changes()}
+SELECT name, count(*) AS change_count FROM changes GROUP BY name ORDER BY change_count DESC, name LIMIT 20"""
+MOST_UPDATED_PRODUCTS_SQL = f"""WITH RECURSIVE {_PR}
+SELECT name, update_count FROM replayed ORDER BY update_count DESC, id LIMIT 10"""
+PRICE_BY_CATEGORY_SQL = f"""WITH RECURSIVE {_PR}
+SELECT category, sum(price) AS total, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price,
+  count(*) AS product_count FROM replayed GROUP BY category"""
+STOCK_BY_CATEGORY_SQL = f"""WITH RECURSIVE {_PR}
+SELECT category, sum(quantity)::BIGINT AS total_quantity, min(quantity) AS min_quantity,
+  max(quantity) AS max_quantity, avg(quantity) AS avg_quantity, count(*) AS product_count
+FROM replayed GROUP BY category"""
+TOP_CHEAP_COSMETICS_SQL = f"""WITH RECURSIVE {_PR}
+SELECT name, price FROM replayed WHERE category = 'cosmetics' AND price < 50 ORDER BY price DESC, id LIMIT 5"""
+LATE_CHANGE_LINES_SQL = """WITH later AS (
+  SELECT seq, arrived, min(arrived) OVER (ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS m
+  FROM product_changes
+)
+SELECT seq, arrived, (epoch_us(arrived) - epoch_us(m))::BIGINT AS lag_us FROM later WHERE m < arrived"""
+CHANGE_OUTCOME_SUMMARY_SQL = f"""WITH RECURSIVE {_PR}
+SELECT CASE WHEN len(c.parts) = 3 THEN c.parts[2] END AS method, coalesce(s.outcome, 'skipped') AS outcome,
+  count(*) AS line_count
+FROM c_split c LEFT JOIN steps s ON s.seq = c.seq GROUP BY ALL"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recordmill.operators.numbering import dense_number
 from recordmill.operators.summary import top_k
+from recordmill.plans import sql_blocks as S
 from recordmill.schemas import REVIEW_COLUMNS
 from recordmill.sinks.export import report_rows
 from recordmill.sinks.store import publish
@@ -133,3 +134,29 @@ def reviews_report_job(spark: SparkSession, rows: DataFrame, buildings: DataFram
         .unionByName(report_rows(3, high_security_reviews_by_city(reviews, buildings), city))
     )
     return publish(spark, report, f"{out_dir}/report")
+
+
+# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+_RB = f"{S.buildings()},{S.reviews()}"
+_PAIRS = "loaded_reviews r JOIN buildings b ON b.name = r.name"
+LOADED_REVIEWS_SQL = f"WITH {S.reviews()} SELECT * FROM loaded_reviews"
+REVIEW_ORPHANS_SQL = f"""WITH {_RB}
+SELECT id, name FROM loaded_reviews r WHERE NOT EXISTS (SELECT 1 FROM buildings b WHERE b.name = r.name)"""
+HIGH_RATED_REVIEWS_SQL = f"""WITH {_RB}
+SELECT r.name, r.rating, b.street, b.city FROM {_PAIRS} WHERE r.rating > 3 ORDER BY r.id, b.id LIMIT 10"""
+AVG_CONVENIENCE_FIRST_CITIES_SQL = f"""WITH {_RB}
+SELECT b.city, avg(r.convenience) AS avg_convenience FROM {_PAIRS} GROUP BY b.city ORDER BY b.city LIMIT 10"""
+HIGH_SECURITY_FIRST_CITIES_SQL = f"""WITH {_RB}
+SELECT b.city, count(*) AS count_high_security FROM {_PAIRS} WHERE r.security > 4
+GROUP BY b.city ORDER BY b.city LIMIT 10"""
+AVG_CONVENIENCE_ALL_CITIES_SQL = f"""WITH {_RB}
+SELECT b.city, avg(r.convenience) AS avg_convenience, count(*) AS review_count FROM {_PAIRS} GROUP BY b.city"""
+HIGH_SECURITY_ALL_CITIES_SQL = f"""WITH {_RB}
+SELECT b.city, count(*) AS count_high_security FROM {_PAIRS} WHERE r.security > 4 GROUP BY b.city"""
+REVIEWS_PER_BUILDING_NAME_SQL = f"""WITH {_RB}
+SELECT n.name, count(r.id) AS review_count, avg(r.rating) AS avg_rating
+FROM (SELECT DISTINCT name FROM buildings) n LEFT JOIN loaded_reviews r ON r.name = n.name GROUP BY n.name"""
+REVIEW_SCORES_BY_CITY_SQL = f"""WITH {_RB}
+SELECT b.city, count(*) AS review_count, avg(r.convenience) AS avg_convenience,
+  avg(r.functionality) AS avg_functionality, avg(r.rating) AS avg_rating, avg(r.security) AS avg_security
+FROM {_PAIRS} GROUP BY b.city"""

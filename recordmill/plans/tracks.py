@@ -10,6 +10,7 @@ from recordmill.functions.infer import INFERRED_FIELDS, infer_value_lossy
 from recordmill.functions.text import parse_decimal, parse_long
 from recordmill.operators.numbering import dense_number
 from recordmill.operators.summary import summary, top_k
+from recordmill.plans import sql_blocks as S
 from recordmill.schemas import TRACK_COLUMNS
 from recordmill.sinks.export import export_json, report_rows
 from recordmill.sinks.store import publish
@@ -203,3 +204,41 @@ def tracks_report_job(spark: SparkSession, lines: DataFrame, docs: DataFrame, ou
         .unionByName(report_rows(4, step4, _by_tempo()))
     )
     return publish(spark, report, f"{out_dir}/report")
+
+
+# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+_T = S.tracks()
+_TRACK_COLS = "id, artist, song, duration_ms, year, tempo, genre, explicit, loudness, popularity, danceability"
+LOADED_TRACKS_SQL = f"WITH {_T} SELECT {_TRACK_COLS} FROM tracks"
+TRACK_QUARANTINE_SQL = f"WITH {_T} SELECT feed, file, position, reason FROM t_all WHERE reason IS NOT NULL"
+SHORTEST_TRACKS_SQL = f"WITH {_T} SELECT {_TRACK_COLS} FROM tracks ORDER BY duration_ms NULLS FIRST, id LIMIT 14"
+TRACK_DURATION_STATS_SQL = f"""WITH {_T}
+SELECT sum(duration_ms)::BIGINT AS sum_duration_ms, min(duration_ms) AS min_duration_ms,
+  max(duration_ms) AS max_duration_ms, avg(duration_ms) AS avg_duration_ms FROM tracks"""
+TRACKS_PER_GENRE_SQL = f"WITH {_T} SELECT genre, count(*) AS track_count FROM tracks GROUP BY genre"
+SLOWEST_RECENT_TRACKS_SQL = f"""WITH {_T}
+SELECT {_TRACK_COLS} FROM tracks WHERE year > 2015 ORDER BY tempo NULLS FIRST, id LIMIT 19"""
+TRACK_STATS_BY_GENRE_SQL = f"""WITH {_T}
+SELECT genre, count(*) AS track_count, sum(duration_ms)::BIGINT AS sum_duration_ms,
+  min(duration_ms) AS min_duration_ms, max(duration_ms) AS max_duration_ms, avg(duration_ms) AS avg_duration_ms
+FROM tracks GROUP BY genre"""
+TRACKS_IN_BOTH_FEEDS_SQL = f"""WITH {_T}
+SELECT artist, song, count(*) FILTER (WHERE feed = 'text') AS text_count,
+  count(*) FILTER (WHERE feed = 'json') AS json_count
+FROM tracks GROUP BY artist, song
+HAVING count(*) FILTER (WHERE feed = 'text') > 0 AND count(*) FILTER (WHERE feed = 'json') > 0"""
+LOSSY_TRACK_VALUE_TYPES_SQL = f"""WITH {S.kv_records('track_lines', 't')},
+typed AS (
+  SELECT f.file, f.end_line_no, f.key, f.value, contains(f.value, '.') AS dot,
+    CASE WHEN regexp_full_match(f.value, {S.DOTTED_PATTERN}) THEN TRY_CAST(f.value AS DOUBLE) END AS d,
+    CASE WHEN regexp_full_match(f.value, '[0-9]+') THEN TRY_CAST(f.value AS BIGINT) END AS i
+  FROM t_fields f JOIN t_ends e USING (file, end_line_no)
+)
+SELECT file, end_line_no, key,
+  CASE WHEN dot AND d IS NOT NULL THEN 'double' WHEN dot THEN 'string' WHEN i IS NOT NULL THEN 'long'
+       ELSE 'boolean' END AS kind,
+  CASE WHEN NOT dot THEN i END AS long_value,
+  CASE WHEN dot THEN d END AS double_value,
+  CASE WHEN NOT dot AND i IS NULL THEN lower(value) = 'true' END AS bool_value,
+  value AS text_value
+FROM typed"""
