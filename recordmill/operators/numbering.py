@@ -75,9 +75,10 @@ def suffix_min(df: DataFrame, order_col: str, value_col: str, name: str, bucket_
     b = F.floor(F.col(order_col) / F.lit(bucket_width))
     with_bucket = df.withColumn("_bucket", b)
     per_bucket = with_bucket.groupBy("_bucket").agg(F.min(value_col).alias("_bmin"))
-    later_buckets = Window.orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    # Descending running frames, which Spark updates incrementally.
+    later_buckets = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bucket_tail = per_bucket.select("_bucket", F.min("_bmin").over(later_buckets).alias("_later"))
-    later_rows = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
+    later_rows = Window.partitionBy("_bucket").orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_bucket.withColumn("_inside", F.min(value_col).over(later_rows))
         .join(bucket_tail, "_bucket", "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.infer import INFERRED_FIELDS, infer_value
+from recordmill.functions.project import project_once
 from recordmill.plans import sql_blocks as S
 from recordmill.functions.text import parse_bool_text, parse_long
 from recordmill.operators.dedup import first_per_key
@@ -57,8 +58,8 @@ def _typed_buildings(records: DataFrame) -> DataFrame:
         "prob_price": typed["prob_price"],
         "views": typed["views"],
     }
-    return records.select(
-        "file", "end_line_no", "end_line_id", reason.alias("reason"), *[c.alias(k) for k, c in cols.items()]
+    return project_once(
+        records, ["file", "end_line_no", "end_line_id"], [reason.alias("reason"), *[c.alias(k) for k, c in cols.items()]]
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.functions.project import project_once
 from recordmill.operators.numbering import dense_number, suffix_min
 from recordmill.operators.replay import APPLIED, REMOVED, SKIPPED, replay, replay_events
 from recordmill.operators.summary import top_k
@@ -67,7 +68,7 @@ def catalogue_records(docs: DataFrame) -> DataFrame:
         cols.append(value.alias(key))
         good = good & ok
     reason = F.when(~J.is_object(F.col("_v")), F.lit("not_object")).when(~good, F.lit("bad_value"))
-    return parsed.select("seq", "file", "pos", *cols, reason.alias("reason"))
+    return project_once(parsed, ["seq", "file", "pos"], [*cols, reason.alias("reason")])
 
 
 def _split_by_name(records: DataFrame) -> DataFrame:

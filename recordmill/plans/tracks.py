@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.infer import INFERRED_FIELDS, infer_value_lossy
+from recordmill.functions.project import project_once
 from recordmill.functions.text import parse_decimal, parse_long
 from recordmill.operators.numbering import dense_number
 from recordmill.operators.summary import summary, top_k
@@ -53,13 +54,13 @@ def text_feed(lines: DataFrame) -> DataFrame:
     for k in ("duration_ms", "year", "tempo", "loudness"):
         bad = bad | cols[k].isNull()
     null_required = f["artist"].isNull() | f["song"].isNull()
-    return recs.select(
-        F.lit("text").alias("feed"),
-        "file",
-        F.col("end_line_no").alias("position"),
-        F.col("end_line_id").alias("_ord"),
-        _reason(missing, null_required, bad).alias("reason"),
-        *[c.alias(k) for k, c in cols.items()],
+    return project_once(
+        recs.select(
+            F.lit("text").alias("feed"), "file", F.col("end_line_no").alias("position"),
+            F.col("end_line_id").alias("_ord"), "fields",
+        ),
+        ["feed", "file", "position", "_ord"],
+        [_reason(missing, null_required, bad).alias("reason"), *[c.alias(k) for k, c in cols.items()]],
     )
 
 
@@ -90,13 +91,10 @@ def json_feed(docs: DataFrame) -> DataFrame:
             bad = bad | ~(J.is_json_string(v, k) | J.is_json_null(v, k))
     null_required = J.is_json_null(v, "artist") | J.is_json_null(v, "song")
     cols["loudness"] = F.lit(None).cast("double")
-    return parsed.select(
-        F.lit("json").alias("feed"),
-        "file",
-        F.col("pos").alias("position"),
-        F.col("seq").alias("_ord"),
-        _reason(missing, null_required, bad).alias("reason"),
-        *[cols[k].alias(k) for k in TRACK_COLUMNS if k != "id"],
+    return project_once(
+        parsed.select(F.lit("json").alias("feed"), "file", F.col("pos").alias("position"), F.col("seq").alias("_ord"), "_v"),
+        ["feed", "file", "position", "_ord"],
+        [_reason(missing, null_required, bad).alias("reason"), *[cols[k].alias(k) for k in TRACK_COLUMNS if k != "id"]],
     )
 
 

@@ -60,11 +60,16 @@ def kv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
         .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
         .drop("_s")
     )
-    w = Window.partitionBy("file", "chunk").orderBy("line_no")
+    # Running frames only (Spark updates them incrementally): the next separator is a
+    # running minimum in descending line order, the previous one a running maximum.
+    part = Window.partitionBy("file", "chunk")
     sep_no = F.when(F.col("is_sep"), F.col("line_no"))
     scanned = base.withColumn(
-        "next_sep", F.min(sep_no).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    ).withColumn("prev_sep", F.max(sep_no).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+        "next_sep",
+        F.min(sep_no).over(part.orderBy(F.col("line_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).withColumn(
+        "prev_sep", F.max(sep_no).over(part.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1))
+    )
 
     local_cond = F.col("next_sep").isNotNull() & (F.col("prev_sep").isNotNull() | (F.col("chunk") == 0))
 
@@ -89,7 +94,7 @@ def kv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
         base.groupBy("file", "chunk")
         .agg(F.min(sep_no).alias("first_sep"))
     )
-    later = Window.partitionBy("file").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("file").orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     chunk_next = chunk_firsts.select("file", "chunk", F.min("first_sep").over(later).alias("later_sep"))
     edge_resolved = (
         edge.join(chunk_next, ["file", "chunk"], "left")
