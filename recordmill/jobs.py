@@ -421,3 +421,13 @@ def ingest_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         product_docs=read_table(spark, tables_dir, "product_docs"),
         cinema_raw=_cinema_raw(spark, tables_dir),
     )
+
+
+def replay_changes_in_rounds(spark: SparkSession, tables_dir: str, round_size: int | None = None) -> DataFrame:
+    """Replay the change log in rounds; by default four rounds of equal line counts."""
+    from recordmill.plans.product_snapshots import replay_changes_in_rounds as rounds
+
+    log = _log(spark, tables_dir)
+    if round_size is None:
+        round_size = max(1, -(-log.count() // 4))
+    return rounds(spark, _products(spark, tables_dir), log, round_size, _out(spark, "products_rounds"))

@@ -68,12 +68,19 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.path(version))
 
-    def commit(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write ``df`` as the next version and publish it with ``meta``."""
+    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version and publish it with ``meta``.
+
+        A version folder left by a stopped write has no commit file; it is written
+        over, never read.
+        """
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
         target = self.path(version)
-        df.write.mode("overwrite").parquet(target)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         body = json.dumps({"version": version, **(meta or {})})
         tmp = self._Path(f"{target}/_commit.tmp")
         out = self._fs.create(tmp, True)
@@ -90,3 +97,19 @@ def publish(spark: SparkSession, df: DataFrame, root: str, meta: dict | None = N
     store = SnapshotStore(spark, root)
     version = store.commit(df, meta)
     return store.read(version)
+
+
+class AppendStore(SnapshotStore):
+    """A table that grows by committed parts: each commit writes only the new rows
+    to ``v-<n>`` with its commit file, and the table is the union of committed parts.
+
+    The commit file of the latest part carries the progress of the whole table (for
+    example every source file loaded so far), so the data and the progress of an
+    append become visible together.
+    """
+
+    def read_all(self, schema: str | None = None) -> DataFrame | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self.path(v) for v in versions])
