@@ -63,10 +63,19 @@ def _typed_buildings(records: DataFrame) -> DataFrame:
     )
 
 
+def typed_buildings(lines: DataFrame) -> DataFrame:
+    """Every closed record typed, with file, end_line_no, end_line_id and reason."""
+    return _typed_buildings(kv_records(lines))
+
+
 def load_buildings_with_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(buildings, quarantine). Among valid records sharing an id, the one with the
     smallest line id loads; the others are quarantined as duplicate_id."""
-    typed = _typed_buildings(kv_records(lines))
+    return split_typed_buildings(typed_buildings(lines))
+
+
+def split_typed_buildings(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(buildings, quarantine) from typed records (see :func:`typed_buildings`)."""
     valid = typed.filter(F.col("reason").isNull())
     winners = first_per_key(valid, "id", "end_line_id")
     duplicates = valid.join(winners.select("end_line_id"), "end_line_id", "left_anti").select(

@@ -92,6 +92,33 @@ class SnapshotStore:
         return version
 
 
+class TableSetStore(SnapshotStore):
+    """Versions that hold several tables committed together (for example a table
+    and the rows still held back for it), published by one commit file."""
+
+    def commit_tables(self, tables: dict[str, DataFrame], meta: dict | None = None) -> int:
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        target = self.path(version)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{target}/{name}")
+        body = json.dumps({"version": version, "tables": sorted(tables), **(meta or {})})
+        tmp = self._Path(f"{target}/_commit.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        self._fs.rename(tmp, self._Path(f"{target}/{COMMIT_FILE}"))
+        return version
+
+    def read_table(self, name: str, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path(version)}/{name}")
+
+
 def publish(spark: SparkSession, df: DataFrame, root: str, meta: dict | None = None) -> DataFrame:
     """Commit ``df`` as the new version of the table at ``root`` and return it, read back."""
     store = SnapshotStore(spark, root)
