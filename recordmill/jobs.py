@@ -431,3 +431,15 @@ def replay_changes_in_rounds(spark: SparkSession, tables_dir: str, round_size: i
     if round_size is None:
         round_size = max(1, -(-log.count() // 4))
     return rounds(spark, _products(spark, tables_dir), log, round_size, _out(spark, "products_rounds"))
+
+
+RAW_TABLES = ["building_lines", "reviews", "track_lines", "track_docs", "product_docs", "product_changes",
+              "films", "screenings", "tickets"]
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five report jobs from the raw tables in ``tables_dir``."""
+    from recordmill.plans.reports import run_all_reports as run
+
+    inputs = {name: read_table(spark, tables_dir, name) for name in RAW_TABLES}
+    return run(spark, inputs, _out(spark, "all_reports"))

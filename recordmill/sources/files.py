@@ -23,12 +23,17 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Each file is read by one task; many files spread over the cluster.
     """
     _check_visible(paths)
-    order = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "file_index long, spec string")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    qualified = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        qualified.append(hp.getFileSystem(conf).makeQualified(hp).toString())
+    # binaryFile reports fully qualified paths; an equi-join against the caller's
+    # list (one row per file, broadcast) restores the caller's order.
+    order = spark.createDataFrame([(i, p) for i, p in enumerate(qualified)], "file_index long, path string")
     raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    # binaryFile reports fully qualified paths; match them back to the caller's order.
-    return raw.join(
-        order, F.col("path").endswith(F.regexp_replace("spec", "^file:", "")), "inner"
-    ).select("path", "file_index", "content")
+    return raw.join(F.broadcast(order), "path", "inner").select("path", "file_index", "content")
 
 
 def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
