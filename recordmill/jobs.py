@@ -40,7 +40,8 @@ def _buildings(spark, d) -> DataFrame:
 def load_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, type and check the building records; publish the table and quarantine."""
     out = _out(spark, "buildings")
-    table, quarantine = B.load_buildings_with_quarantine(read_table(spark, tables_dir, "building_lines"))
+    typed = publish(spark, B.typed_buildings(read_table(spark, tables_dir, "building_lines")), f"{out}/records")
+    table, quarantine = B.split_typed_buildings(typed)
     publish(spark, quarantine, f"{out}/building_quarantine")
     return publish(spark, table, f"{out}/buildings")
 
@@ -250,7 +251,8 @@ def _tracks(spark, d) -> DataFrame:
 def load_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge both track feeds; publish the table and the quarantine."""
     out = _out(spark, "tracks")
-    table, quarantine = T.load_tracks_with_feed(*_track_inputs(spark, tables_dir))
+    typed = publish(spark, T.typed_tracks(*_track_inputs(spark, tables_dir)), f"{out}/records")
+    table, quarantine = T.split_tracks(typed)
     publish(spark, quarantine, f"{out}/track_quarantine")
     return publish(spark, table.drop("feed"), f"{out}/tracks")
 
@@ -317,7 +319,8 @@ def _log(spark, d) -> DataFrame:
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the catalogue; publish the table, the quarantine and the name conflicts."""
     out = _out(spark, "products")
-    table, quarantine, conflicts = P.load_products_with_audits(read_table(spark, tables_dir, "product_docs"))
+    records = publish(spark, P.catalogue_records(read_table(spark, tables_dir, "product_docs")), f"{out}/records")
+    table, quarantine, conflicts = P.split_catalogue(records)
     publish(spark, quarantine, f"{out}/product_quarantine")
     publish(spark, conflicts, f"{out}/product_name_conflicts")
     return publish(spark, table, f"{out}/products")

@@ -123,7 +123,8 @@ def buildings_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     """Load the buildings, run the four statements, export steps 1 and 4 as JSON and
     return the labelled report rows. Outputs go under ``out_dir``; a rerun publishes
     the same contents again."""
-    buildings, quarantine = load_buildings_with_quarantine(lines)
+    typed = publish(spark, typed_buildings(lines), f"{out_dir}/building_records")
+    buildings, quarantine = split_typed_buildings(typed)
     buildings = publish(spark, buildings, f"{out_dir}/buildings")
     publish(spark, quarantine, f"{out_dir}/building_quarantine")
     step1 = cheapest_buildings(buildings)

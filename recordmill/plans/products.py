@@ -86,7 +86,11 @@ def load_products_with_audits(docs: DataFrame) -> tuple[DataFrame, DataFrame, Da
     ``products`` keeps, per non-null name, the doc with the smallest seq, plus every
     null-name doc; ids number them 1, 2, 3, ... in seq order; update_count is 0.
     """
-    records = catalogue_records(docs)
+    return split_catalogue(catalogue_records(docs))
+
+
+def split_catalogue(records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(products, quarantine, name_conflicts) from :func:`catalogue_records` rows."""
     marked = _split_by_name(records)
     kept = marked.filter(F.col("kept_seq").isNull() | (F.col("seq") == F.col("kept_seq")))
     numbered = dense_number(kept, ["seq"], name="id", start=1)
@@ -232,7 +236,8 @@ def products_report_job(spark: SparkSession, docs: DataFrame, log: DataFrame, ou
     if meta is not None and meta.get("complete"):
         replayed = replayed_store.read()
     else:
-        products, quarantine, conflicts = load_products_with_audits(docs)
+        records = publish(spark, catalogue_records(docs), f"{out_dir}/catalogue_records")
+        products, quarantine, conflicts = split_catalogue(records)
         loaded = publish(spark, products, f"{out_dir}/products")
         publish(spark, quarantine, f"{out_dir}/product_quarantine")
         publish(spark, conflicts, f"{out_dir}/product_name_conflicts")

@@ -104,7 +104,16 @@ def load_tracks_with_feed(lines: DataFrame, docs: DataFrame) -> tuple[DataFrame,
     Ids number the loaded rows 1, 2, 3, ...: the text feed by the line id of each
     record's closing line, then the JSON feed by seq.
     """
-    both = text_feed(lines).unionByName(json_feed(docs))
+    return split_tracks(typed_tracks(lines, docs))
+
+
+def typed_tracks(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every record of both feeds typed, with feed, file, position, order and reason."""
+    return text_feed(lines).unionByName(json_feed(docs))
+
+
+def split_tracks(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tracks with feed, quarantine) from :func:`typed_tracks` rows."""
     good = both.filter(F.col("reason").isNull()).withColumn("_feed_no", F.when(F.col("feed") == "text", 0).otherwise(1))
     numbered = dense_number(good, ["_feed_no", "_ord"], name="id", start=1)
     tracks = numbered.select(*TRACK_COLUMNS, "feed")
@@ -188,7 +197,8 @@ def approx_track_duration_quantiles(tracks: DataFrame, accuracy: int = 10000) ->
 def tracks_report_job(spark: SparkSession, lines: DataFrame, docs: DataFrame, out_dir: str) -> DataFrame:
     """Merge both feeds, run the four statements, export steps 1 and 4 as JSON and
     return the labelled report rows."""
-    tracks, quarantine = load_tracks_with_feed(lines, docs)
+    typed = publish(spark, typed_tracks(lines, docs), f"{out_dir}/track_records")
+    tracks, quarantine = split_tracks(typed)
     tracks = publish(spark, tracks.select(*TRACK_COLUMNS), f"{out_dir}/tracks")
     publish(spark, quarantine, f"{out_dir}/track_quarantine")
     step1 = shortest_tracks(tracks)
