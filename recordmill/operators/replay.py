@@ -36,6 +36,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 APPLIED = "applied"
 REJECTED = "rejected"
@@ -46,7 +47,7 @@ STATE_COLUMNS = ["id", "price", "quantity", "isAvailable", "update_count"]
 
 EVENT_SCHEMA = (
     "kind string, seq bigint, name string, id bigint, price double, quantity bigint, "
-    "isAvailable boolean, update_count bigint, alive boolean, outcome string"
+    "isAvailable boolean, update_count bigint, alive boolean, outcome string, rest string"
 )
 
 _INT = re.compile(r"[+-]?[0-9]+")
@@ -119,27 +120,33 @@ def _clean(v):
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk rows sorted by (name, kind, seq): a product row (kind 0) opens a name,
-    its changes (kind 1) follow. Emits change events and final product states."""
+    its changes (kind 1) follow. Emits change events and final product states; a
+    product without a name cannot be targeted and is emitted as it is."""
     current = None
     state = None
-    out_cols = ["kind", "seq", "name", "id", "price", "quantity", "isAvailable", "update_count", "alive", "outcome"]
+    out_cols = ["kind", "seq", "name", "id", "price", "quantity", "isAvailable", "update_count", "alive",
+                "outcome", "rest"]
 
     def final_row(st):
         return ("final", None, st["name"], st["id"], st["price"], st["quantity"], st["isAvailable"],
-                st["update_count"], st["alive"], None)
+                st["update_count"], st["alive"], None, st["rest"])
+
+    def frame(rows):
+        out = pd.DataFrame(rows, columns=out_cols)
+        for c in ("seq", "id", "quantity", "update_count"):
+            out[c] = out[c].astype("Int64")
+        out["isAvailable"] = out["isAvailable"].astype("boolean")
+        out["alive"] = out["alive"].astype("boolean")
+        out["price"] = out["price"].astype("float64")
+        return out
 
     for batch in batches:
         rows = []
         cols = [batch[c].tolist() for c in ("name", "kind", "seq", "id", "price", "quantity", "quantity_null",
-                                             "isAvailable", "update_count", "method", "param")]
-        for name, kind, seq, pid, price, qty, qty_null, avail, count, method, param in zip(*cols):
-            if name != current:
-                if state is not None:
-                    rows.append(final_row(state))
-                current = name
-                state = None
+                                             "isAvailable", "update_count", "method", "param", "rest")]
+        for name, kind, seq, pid, price, qty, qty_null, avail, count, method, param, rest in zip(*cols):
             if kind == 0:
-                state = {
+                product = {
                     "name": name,
                     "id": int(pid),
                     "price": _clean(price),
@@ -147,41 +154,44 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "isAvailable": None if _is_null(avail) else bool(avail),
                     "update_count": int(count),
                     "alive": True,
+                    "rest": rest,
                 }
+                if name is None:
+                    rows.append(final_row(product))
+                    continue
+            if name != current:
+                if state is not None:
+                    rows.append(final_row(state))
+                current = name
+                state = None
+            if kind == 0:
+                state = product
                 continue
             if state is None or not state["alive"]:
-                rows.append(("change", int(seq), name, None, None, None, None, None, None, SKIPPED))
+                rows.append(("change", int(seq), name, None, None, None, None, None, None, SKIPPED, None))
                 continue
             outcome = apply_change(state, method, _clean(param))
             rows.append(("change", int(seq), name, state["id"], state["price"], state["quantity"],
-                         state["isAvailable"], state["update_count"], state["alive"], outcome))
+                         state["isAvailable"], state["update_count"], state["alive"], outcome, None))
         if rows:
-            out = pd.DataFrame(rows, columns=out_cols)
-            for c in ("seq", "id", "quantity", "update_count"):
-                out[c] = out[c].astype("Int64")
-            out["isAvailable"] = out["isAvailable"].astype("boolean")
-            out["alive"] = out["alive"].astype("boolean")
-            out["price"] = out["price"].astype("float64")
-            yield out
+            yield frame(rows)
     if state is not None:
-        out = pd.DataFrame([final_row(state)], columns=out_cols)
-        for c in ("seq", "id", "quantity", "update_count"):
-            out[c] = out[c].astype("Int64")
-        out["isAvailable"] = out["isAvailable"].astype("boolean")
-        out["alive"] = out["alive"].astype("boolean")
-        yield out
+        yield frame([final_row(state)])
 
 
 def replay_events(products: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Change events and final states of replaying ``changes`` onto ``products``.
 
-    ``products`` has ``id, name, price, quantity, isAvailable, update_count``;
-    products with a null name cannot be targeted and are returned unchanged.
-    ``changes`` has ``seq, name, method, param``. Returns rows of
+    ``products`` has ``id, name, price, quantity, isAvailable, update_count`` and
+    any other columns, which travel through the scan unchanged as JSON text in
+    ``rest``. Products with a null name cannot be targeted and are returned as
+    they are. ``changes`` has ``seq, name, method, param``. Returns rows of
     :data:`EVENT_SCHEMA`: ``kind = 'change'`` per change (its outcome and the
-    product's state right after it) and ``kind = 'final'`` per targetable product.
+    product's state right after it) and ``kind = 'final'`` per product.
     """
-    prod = products.filter(F.col("name").isNotNull()).select(
+    others = [c for c in products.columns if c not in STATE_COLUMNS and c != "name"]
+    rest = F.to_json(F.struct(*[F.col(c) for c in others]), {"ignoreNullFields": "false"}) if others else F.lit("{}")
+    prod = products.select(
         "name",
         F.lit(0).alias("kind"),
         F.lit(-1).cast("bigint").alias("seq"),
@@ -194,6 +204,7 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
         F.coalesce(F.col("update_count").cast("bigint"), F.lit(0)).alias("update_count"),
         F.lit(None).cast("string").alias("method"),
         F.lit(None).cast("string").alias("param"),
+        rest.alias("rest"),
     )
     chg = changes.select(
         "name",
@@ -207,6 +218,7 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
         F.lit(0).cast("bigint").alias("update_count"),
         "method",
         "param",
+        F.lit(None).cast("string").alias("rest"),
     )
     both = prod.unionByName(chg)
     shuffled = both.repartition(partitions, "name") if partitions else both.repartition("name")
@@ -214,18 +226,17 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
 
 
 def replay(products: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Products after the replay, with their other columns unchanged; removed
-    products are gone and null-name products pass through untouched."""
-    events = replay_events(products, changes, partitions)
-    finals = events.filter((F.col("kind") == "final") & F.col("alive")).select(
-        "id",
-        F.col("price").alias("_price"),
-        F.col("quantity").alias("_quantity"),
-        F.col("isAvailable").alias("_isAvailable"),
-        F.col("update_count").alias("_update_count"),
-    )
-    cols = products.columns
-    named = products.filter(F.col("name").isNotNull()).join(finals, "id", "inner").select(
-        *[F.col(f"_{c}").alias(c) if c in ("price", "quantity", "isAvailable", "update_count") else F.col(c) for c in cols]
-    )
-    return named.unionByName(products.filter(F.col("name").isNull()))
+    """Products after the replay, in one pass over the products: removed products are
+    gone, null-name products pass through, other columns are unchanged."""
+    others = [f for f in products.schema.fields if f.name not in STATE_COLUMNS and f.name != "name"]
+    finals = replay_events(products, changes, partitions).filter((F.col("kind") == "final") & F.col("alive"))
+    if others:
+        schema = StructType(others)
+        finals = finals.withColumn("_rest", F.from_json("rest", schema))
+    cols = []
+    for f in products.schema.fields:
+        if f.name in STATE_COLUMNS or f.name == "name":
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.col("_rest")[f.name].alias(f.name))
+    return finals.select(*cols)
