@@ -265,6 +265,10 @@ def cinema_report_job(
         report = report.unionByName(st)
     texts = spark.createDataFrame(sorted(STATEMENTS.items()), "step bigint, query string")
     written = publish(spark, report.join(F.broadcast(texts), "step", "inner"), f"{out_dir}/report")
+    # The report as JSON Lines: one object per row with its statement text.
+    written.orderBy("step", "row_no").write.mode("overwrite").option("ignoreNullFields", False).json(
+        f"{out_dir}/report_json"
+    )
     return written.select("step", "row_no", "row")
 
 
