@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that Python's str.strip() removes: ASCII white space, the information
-# separators U+001C..U+001F, NEL, NO-BREAK SPACE and the Unicode space separators.
-_WS = r"\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-_STRIP_RE = rf"^[{_WS}]+|[{_WS}]+$"
+# The characters that Python's str.strip() removes: every code point that is white
+# space by Python's rule (ASCII white space, the information separators, NEL, no-break
+# space and the Unicode space separators).
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # Integer text: optional sign and ASCII digits.
 INT_RE = r"^[+-]?[0-9]+$"
@@ -27,9 +27,12 @@ NAN_RE = r"^[+-]?(?i:nan)$"
 
 
 def strip(c: Column | str) -> Column:
-    """Remove surrounding white space, including carriage returns and Unicode spaces."""
+    """Remove surrounding white space, including carriage returns and Unicode spaces.
+
+    A character-set trim, not a regular expression, so it stays cheap on long lines.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _STRIP_RE, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def parse_long(c: Column) -> Column:

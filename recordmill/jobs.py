@@ -30,6 +30,17 @@ def _out(spark: SparkSession, name: str) -> str:
     return job_dir(spark, name)
 
 
+def _export(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Publish a top-k result, export it as JSON in result order and return it; the
+    rows are computed once."""
+    out = _out(spark, name)
+    # A top-k result comes out of one task in order, so the row ids keep that order.
+    published = publish(spark, rows.withColumn("_row", F.monotonically_increasing_id()), f"{out}/rows")
+    ordered = published.orderBy("_row").drop("_row")
+    export_json(ordered, f"{out}/export")
+    return ordered
+
+
 # Buildings
 
 
@@ -59,9 +70,7 @@ def infer_building_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cheapest_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = B.cheapest_buildings(_buildings(spark, tables_dir))
-    export_json(rows, f"{_out(spark, 'cheapest_buildings')}/export")
-    return rows
+    return _export(spark, B.cheapest_buildings(_buildings(spark, tables_dir)), "cheapest_buildings")
 
 
 def building_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +82,7 @@ def buildings_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def least_viewed_buildings_after_1800(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = B.least_viewed_buildings_after_1800(_buildings(spark, tables_dir))
-    export_json(rows, f"{_out(spark, 'least_viewed_buildings')}/export")
-    return rows
+    return _export(spark, B.least_viewed_buildings_after_1800(_buildings(spark, tables_dir)), "least_viewed_buildings")
 
 
 def building_price_stats_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +115,24 @@ def load_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _out(spark, "cinema")
     raw = _cinema_raw(spark, tables_dir)
     tables = C.load_cinema_tables(*raw)
+    counts = []
     for name, (table, quarantine) in tables.items():
-        publish(spark, table, f"{out}/{name}")
-        publish(spark, quarantine.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
-    return C.load_cinema(*raw)
+        loaded = publish(spark, table, f"{out}/{name}")
+        held = publish(spark, quarantine.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
+        counts.append(
+            loaded.select(F.lit(1).alias("_l"), F.lit(0).alias("_q"))
+            .unionByName(held.select(F.lit(0).alias("_l"), F.lit(1).alias("_q")))
+            .agg(F.sum("_l").alias("loaded_rows"), F.sum("_q").alias("quarantined_rows"))
+            .select(
+                F.lit(name).alias("table_name"),
+                F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+                F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
+            )
+        )
+    out_counts = counts[0]
+    for c in counts[1:]:
+        out_counts = out_counts.unionByName(c)
+    return out_counts
 
 
 def cinema_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,9 +283,7 @@ def track_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shortest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = T.shortest_tracks(_tracks(spark, tables_dir))
-    export_json(rows, f"{_out(spark, 'shortest_tracks')}/export")
-    return rows
+    return _export(spark, T.shortest_tracks(_tracks(spark, tables_dir)), "shortest_tracks")
 
 
 def track_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,9 +295,7 @@ def tracks_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slowest_recent_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = T.slowest_recent_tracks(_tracks(spark, tables_dir))
-    export_json(rows, f"{_out(spark, 'slowest_recent_tracks')}/export")
-    return rows
+    return _export(spark, T.slowest_recent_tracks(_tracks(spark, tables_dir)), "slowest_recent_tracks")
 
 
 def infer_track_values_lossy(spark: SparkSession, tables_dir: str) -> DataFrame:
