@@ -203,6 +203,11 @@ def ticket_revenue_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.ticket_revenue_per_film(sessions, tickets)
 
 
+def ticket_sales_by_hall_and_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, sessions, tickets = _cinema(spark, tables_dir)
+    return C.ticket_sales_by_hall_and_date(sessions, tickets)
+
+
 # Reviews
 
 
@@ -252,6 +257,10 @@ def review_scores_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.review_scores_by_city(_reviews(spark, tables_dir), _buildings(spark, tables_dir))
 
 
+def review_scores_by_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.review_scores_by_building(_reviews(spark, tables_dir), _buildings(spark, tables_dir))
+
+
 def reviews_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reviews_report_job(
         spark, read_table(spark, tables_dir, "reviews"), _buildings(spark, tables_dir), _out(spark, "reviews_job")

@@ -221,6 +221,21 @@ def ticket_revenue_per_film(sessions: DataFrame, tickets: DataFrame) -> DataFram
     )
 
 
+def ticket_sales_by_hall_and_date(sessions: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Tickets sold and revenue per (hall, date) of each ticket's loaded session.
+
+    Tickets are reduced to one row per session first, then regrouped by the
+    session's hall and date; tickets of missing sessions are left out.
+    """
+    per_session = tickets.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("price").alias("s")
+    )
+    joined = per_session.join(sessions.select("session_id", "hall", "date"), "session_id", "inner")
+    return joined.groupBy("hall", "date").agg(
+        F.sum("n").cast("bigint").alias("ticket_count"), F.sum("s").alias("revenue")
+    )
+
+
 def _order_all(df: DataFrame) -> list:
     return [F.col(c).asc_nulls_first() for c in df.columns]
 
@@ -313,3 +328,6 @@ TICKET_REVENUE_PER_FILM_SQL = f"""WITH {_C}
 SELECT s.film_id, count(*) AS ticket_count, sum(t.price) AS total_price, min(t.price) AS min_price,
   max(t.price) AS max_price, avg(t.price) AS avg_price
 FROM l_tickets t JOIN l_sessions s ON s.session_id = t.session_id GROUP BY s.film_id"""
+TICKET_SALES_BY_HALL_AND_DATE_SQL = f"""WITH {_C}
+SELECT s.hall, s.date, count(*) AS ticket_count, sum(t.price) AS revenue
+FROM l_tickets t JOIN l_sessions s ON s.session_id = t.session_id GROUP BY s.hall, s.date"""

@@ -120,6 +120,24 @@ def reviews_per_building_name(reviews: DataFrame, buildings: DataFrame) -> DataF
     )
 
 
+def review_scores_by_building(reviews: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Review count and mean scores for every loaded building (by id), through the
+    exact building name; buildings without reviews have count 0 and null means.
+
+    Shows which buildings drive a city's figures. Reviews are reduced to one row per
+    name before the join, so a popular name costs one row per building.
+    """
+    per_name = _per_name(reviews)
+    joined = buildings.select("id", "name", "city").join(per_name, "name", "left")
+    return joined.select(
+        F.col("id").alias("building_id"),
+        "name",
+        "city",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("review_count"),
+        *[(F.col(f"sum_{s}") / F.col(f"cnt_{s}")).cast("double").alias(f"avg_{s}") for s in SCORES],
+    )
+
+
 def reviews_report_job(spark: SparkSession, rows: DataFrame, buildings: DataFrame, out_dir: str) -> DataFrame:
     """Load reviews beside the stored buildings, write the table, quarantine and
     orphan audit, and return the three statements as labelled report rows."""
@@ -187,3 +205,7 @@ def append_review_files(spark: SparkSession, root: str, batch_rows: DataFrame) -
     quarantine_store.commit(quarantine, {"files": sorted(loaded | set(todo))})
     store.commit(part, {"files": sorted(loaded | set(todo)), "max_id": meta["max_id"] + added})
     return store.read_all()
+REVIEW_SCORES_BY_BUILDING_SQL = f"""WITH {_RB}
+SELECT b.id AS building_id, b.name, b.city, count(r.id) AS review_count, avg(r.convenience) AS avg_convenience,
+  avg(r.functionality) AS avg_functionality, avg(r.rating) AS avg_rating, avg(r.security) AS avg_security
+FROM buildings b LEFT JOIN loaded_reviews r ON r.name = b.name GROUP BY b.id, b.name, b.city"""

@@ -38,7 +38,9 @@ CASES = [
     (jobs.tickets_per_session, cinema.TICKETS_PER_SESSION_SQL),
     (jobs.double_booked_seats, cinema.DOUBLE_BOOKED_SEATS_SQL),
     (jobs.ticket_revenue_per_film, cinema.TICKET_REVENUE_PER_FILM_SQL),
+    (jobs.ticket_sales_by_hall_and_date, cinema.TICKET_SALES_BY_HALL_AND_DATE_SQL),
     (jobs.load_reviews, reviews.LOADED_REVIEWS_SQL),
+    (jobs.review_scores_by_building, reviews.REVIEW_SCORES_BY_BUILDING_SQL),
     (jobs.review_orphans, reviews.REVIEW_ORPHANS_SQL),
     (jobs.high_rated_reviews_with_address, reviews.HIGH_RATED_REVIEWS_SQL),
     (jobs.avg_convenience_by_city, reviews.AVG_CONVENIENCE_FIRST_CITIES_SQL),
