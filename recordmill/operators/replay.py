@@ -29,6 +29,7 @@ overflow skip a change. Every applied change except ``remove`` adds 1 to
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -56,6 +57,7 @@ _NAN = re.compile(r"[+-]?nan", re.IGNORECASE)
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 
 
+@functools.lru_cache(maxsize=4096)
 def _as_int(param: str | None) -> int | None:
     if param is None:
         return None
@@ -66,6 +68,7 @@ def _as_int(param: str | None) -> int | None:
     return v if _LONG_MIN <= v <= _LONG_MAX else None
 
 
+@functools.lru_cache(maxsize=4096)
 def _as_float(param: str | None) -> float | None:
     if param is None:
         return None
@@ -132,13 +135,22 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 st["update_count"], st["alive"], None, st["rest"])
 
     def frame(rows):
-        out = pd.DataFrame(rows, columns=out_cols)
-        for c in ("seq", "id", "quantity", "update_count"):
-            out[c] = out[c].astype("Int64")
-        out["isAvailable"] = out["isAvailable"].astype("boolean")
-        out["alive"] = out["alive"].astype("boolean")
-        out["price"] = out["price"].astype("float64")
-        return out
+        columns = list(zip(*rows))
+        out = pd.DataFrame({
+            "kind": pd.Series(columns[0], dtype="object"),
+            "seq": pd.array(columns[1], dtype="Int64"),
+            "name": pd.Series(columns[2], dtype="object"),
+            "id": pd.array(columns[3], dtype="Int64"),
+            # Arrow writes NaN in a float column as null, which is what a null price is.
+            "price": pd.array([float("nan") if v is None else v for v in columns[4]], dtype="float64"),
+            "quantity": pd.array(columns[5], dtype="Int64"),
+            "isAvailable": pd.array(columns[6], dtype="boolean"),
+            "update_count": pd.array(columns[7], dtype="Int64"),
+            "alive": pd.array(columns[8], dtype="boolean"),
+            "outcome": pd.Series(columns[9], dtype="object"),
+            "rest": pd.Series(columns[10], dtype="object"),
+        })
+        return out[out_cols]
 
     for batch in batches:
         rows = []
