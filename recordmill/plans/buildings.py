@@ -143,7 +143,7 @@ def buildings_report_job(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     return publish(spark, report, f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+# DuckDB SQL over the raw tables that states what these jobs return; the tests compare them.
 _B = S.buildings()
 LOADED_BUILDINGS_SQL = f"WITH {_B} SELECT * FROM buildings"
 BUILDING_QUARANTINE_SQL = f"""WITH {_B}

@@ -287,7 +287,7 @@ def cinema_report_job(
     return written.select("step", "row_no", "row")
 
 
-# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+# DuckDB SQL over the raw tables that states what these jobs return; the tests compare them.
 _C = S.cinema()
 _CR = f"{_C},{S.rerated()}"
 CINEMA_LOAD_COUNTS_SQL = f"""WITH {_C}

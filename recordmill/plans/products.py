@@ -257,7 +257,7 @@ def products_report_job(spark: SparkSession, docs: DataFrame, log: DataFrame, ou
     return publish(spark, report, f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+# DuckDB SQL over the raw tables that states what these jobs return; the tests compare them.
 _P = S.products()
 _PR = f"{_P},{S.changes()},{S.replay()}"
 LOADED_PRODUCTS_SQL = f"WITH {_P} SELECT * FROM products"

@@ -154,7 +154,7 @@ def reviews_report_job(spark: SparkSession, rows: DataFrame, buildings: DataFram
     return publish(spark, report, f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+# DuckDB SQL over the raw tables that states what these jobs return; the tests compare them.
 _RB = f"{S.buildings()},{S.reviews()}"
 _PAIRS = "loaded_reviews r JOIN buildings b ON b.name = r.name"
 LOADED_REVIEWS_SQL = f"WITH {S.reviews()} SELECT * FROM loaded_reviews"

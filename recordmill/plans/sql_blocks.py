@@ -1,6 +1,7 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare the jobs with.
+"""Shared pieces of the DuckDB SQL that states what the jobs return; the tests compare
+the jobs with it.
 
-Each piece is a list of common table expressions; the reference statements start
+Each piece is a list of common table expressions; the statements start
 with ``WITH`` and join the pieces they need.
 """
 

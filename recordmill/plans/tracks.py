@@ -214,7 +214,7 @@ def tracks_report_job(spark: SparkSession, lines: DataFrame, docs: DataFrame, ou
     return publish(spark, report, f"{out_dir}/report")
 
 
-# Reference SQL (DuckDB, over the raw tables) that the tests compare these jobs with.
+# DuckDB SQL over the raw tables that states what these jobs return; the tests compare them.
 _T = S.tracks()
 _TRACK_COLS = "id, artist, song, duration_ms, year, tempo, genre, explicit, loudness, popularity, danceability"
 LOADED_TRACKS_SQL = f"WITH {_T} SELECT {_TRACK_COLS} FROM tracks"

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from the
+"""Every job with DuckDB SQL returns exactly the rows DuckDB computes from the
 same raw tables."""
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_duckdb_sql(spark, tables, job, sql):
     path, con = tables
     expected = con.sql(sql).fetchall()
     got = [tuple(r) for r in job(spark, path).collect()]

@@ -14,7 +14,7 @@ PARAMS = ["5", "-3", " 7 ", "1.5", "oops", "nan", "-0.5", "-2", "0.05", "True",
 
 
 def model(products, changes):
-    """Sequential reference: apply each change in seq order to a dict of states."""
+    """Sequential model: apply each change in seq order to a dict of states."""
     import re
 
     state = {p["name"]: dict(p, alive=True) for p in products if p["name"] is not None}
