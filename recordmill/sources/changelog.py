@@ -32,3 +32,11 @@ def parse_change_log(log: DataFrame) -> DataFrame:
             F.col("parts")[2].alias("param"),
         )
     )
+
+
+def read_change_lines(spark, paths: list[str]) -> DataFrame:
+    """Read change-log text files into ``(seq, file, line_no, line)``; ``seq`` is the
+    line order across the files in the order given, the order changes apply in."""
+    from recordmill.sources.files import read_text_lines
+
+    return read_text_lines(spark, paths).select(F.col("line_id").alias("seq"), "file", "line_no", "line")

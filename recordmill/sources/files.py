@@ -39,3 +39,28 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """As :func:`read_whole_files`, with content decoded as UTF-8 text."""
     return read_whole_files(spark, paths).withColumn("content", F.decode("content", "UTF-8"))
+
+
+def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of text files: ``line_id, file, line_no, line``.
+
+    Each file is read whole by one task, so every line knows its number within its
+    file (a splitting reader would lose it); many files spread over the cluster.
+    ``line_no`` counts from 1; a final newline does not start another line; a
+    carriage return before the newline stays in the line. ``line_id`` numbers all
+    lines in the order of ``paths`` and then of the lines, without gaps.
+    """
+    from recordmill.operators.numbering import dense_number
+
+    texts = read_whole_texts(spark, paths)
+    parts = texts.select("path", "file_index", F.split(F.col("content"), "\n", -1).alias("_parts"))
+    lines = parts.select(
+        "path", "file_index", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "line")
+    ).filter(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
+    ordered = lines.select(
+        F.col("path").alias("file"),
+        (F.col("_pos") + 1).alias("line_no"),
+        "line",
+        (F.col("file_index") * F.lit(1 << 40) + F.col("_pos")).alias("_order"),
+    )
+    return dense_number(ordered, ["_order"], name="line_id", start=0).drop("_order")

@@ -97,3 +97,29 @@ def object_keys(doc: Column) -> Column:
 
 def docs_with_variant(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     return docs.withColumn("_v", parse_doc(F.col(doc_col)))
+
+
+def read_json_arrays(spark, paths: list[str]) -> DataFrame:
+    """Read files that each hold one top-level JSON array of objects into one row per
+    element: ``seq, file, pos, doc``, in file order then element order.
+
+    ``doc`` is the element as JSON text, so key presence and value types survive
+    for the typing rules. A file that is not a JSON array yields no rows.
+    """
+    from recordmill.operators.numbering import dense_number
+    from recordmill.sources.files import read_whole_texts
+
+    texts = read_whole_texts(spark, paths)
+    arrays = texts.select(
+        F.col("path").alias("file"),
+        "file_index",
+        F.try_variant_get(F.try_parse_json(F.col("content")), "$", "array<variant>").alias("_items"),
+    )
+    items = arrays.select("file", "file_index", F.posexplode("_items").alias("pos", "_item"))
+    docs = items.select(
+        "file",
+        "pos",
+        F.to_json(F.col("_item")).alias("doc"),
+        (F.col("file_index") * F.lit(1 << 40) + F.col("pos")).alias("_order"),
+    )
+    return dense_number(docs, ["_order"], name="seq", start=0).drop("_order").select("seq", "file", "pos", "doc")

@@ -108,26 +108,9 @@ def kv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
 def read_kv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read key-value text files into the line layout ``(line_id, file, line_no, line)``.
 
-    Files are read as whole texts, one task per file, so each line knows its number;
-    line ids follow the order of ``paths`` and then the line order. Files whose names
-    start with ``_`` are read too (Spark's file listing would hide them).
+    See :func:`recordmill.sources.files.read_text_lines`: line ids follow the order
+    of ``paths`` and then the line order, which is the order records load in.
     """
-    from recordmill.sources.files import read_whole_texts
+    from recordmill.sources.files import read_text_lines
 
-    texts = read_whole_texts(spark, paths)
-    lines = texts.select(
-        "path",
-        "file_index",
-        F.posexplode(F.split(F.col("content"), "\n", -1)).alias("_pos", "line"),
-    )
-    # A final newline does not start another line.
-    last = F.max("_pos").over(Window.partitionBy("path"))
-    lines = lines.withColumn("_last", last).filter(~((F.col("_pos") == F.col("_last")) & (F.col("line") == "")))
-    numbered = lines.withColumn("line_no", F.col("_pos") + 1).withColumn(
-        "_order", F.col("file_index") * F.lit(1 << 40) + F.col("line_no")
-    )
-    from recordmill.operators.numbering import dense_number
-
-    return dense_number(numbered, ["_order"], name="line_id", start=0).select(
-        "line_id", F.col("path").alias("file"), "line_no", "line"
-    )
+    return read_text_lines(spark, paths).select(F.col("line_id"), "file", "line_no", "line")
