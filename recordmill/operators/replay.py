@@ -233,6 +233,9 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
         F.lit(None).cast("string").alias("rest"),
     )
     both = prod.unionByName(chg)
+    # Hash repartitioning keeps every name in one partition (adaptive execution may
+    # merge small partitions but never splits one, unlike a rebalance), which the
+    # sequential rules require.
     shuffled = both.repartition(partitions, "name") if partitions else both.repartition("name")
     return shuffled.sortWithinPartitions("name", "kind", "seq").mapInPandas(_scan, EVENT_SCHEMA)
 
