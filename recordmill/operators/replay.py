@@ -39,6 +39,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordmill.session import ship_package
+
 APPLIED = "applied"
 REJECTED = "rejected"
 REMOVED = "removed"
@@ -201,6 +203,7 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
     :data:`EVENT_SCHEMA`: ``kind = 'change'`` per change (its outcome and the
     product's state right after it) and ``kind = 'final'`` per product.
     """
+    ship_package(products.sparkSession)
     others = [c for c in products.columns if c not in STATE_COLUMNS and c != "name"]
     rest = F.to_json(F.struct(*[F.col(c) for c in others]), {"ignoreNullFields": "false"}) if others else F.lit("{}")
     prod = products.select(

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.session import ship_package
 from recordmill.sources.files import read_whole_files
 
 REVIEW_FIELDS = ["name", "comment", "convenience", "functionality", "rating", "security"]
@@ -90,6 +91,7 @@ def _decode_reviews(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_review_pickles(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """(reviews, refused). ``reviews`` has seq (file order in ``paths``, then position),
     file, pos and the review fields; ``refused`` has one row per file that failed."""
+    ship_package(spark)
     raw = read_whole_files(spark, paths)
     decoded = raw.mapInPandas(_decode_reviews, REVIEW_ROW_SCHEMA)
     return _with_seq(decoded.filter(F.col("error").isNull())).drop("error"), decoded.filter(
@@ -204,6 +206,7 @@ def decode_product_msgpack(spark: SparkSession, paths: list[str]) -> tuple[DataF
     """(docs, refused). ``docs`` has seq, file, pos and doc, each record as a JSON
     object text in which an absent key stays absent and a nil value is ``null``;
     ``refused`` lists undecodable files or records. An empty file holds no records."""
+    ship_package(spark)
     raw = read_whole_files(spark, paths)
     decoded = raw.mapInPandas(_decode_docs, DOC_ROW_SCHEMA)
     docs = _with_seq(decoded.filter(F.col("error").isNull())).select("seq", "file", "pos", "doc")
