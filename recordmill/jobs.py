@@ -275,7 +275,10 @@ def _track_inputs(spark, d):
 
 
 def _tracks(spark, d) -> DataFrame:
-    return T.load_tracks(*_track_inputs(spark, d))
+    # Typed once and checkpointed: numbering reads the records twice.
+    ensure_checkpoint_dir(spark)
+    typed = T.typed_tracks(*_track_inputs(spark, d)).checkpoint()
+    return T.split_tracks(typed)[0].drop("feed")
 
 
 def load_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +338,11 @@ def tracks_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _products(spark, d) -> DataFrame:
-    return P.load_products(read_table(spark, d, "product_docs"))
+    # Parsed once and checkpointed: deduplication and numbering read the records
+    # more than once.
+    ensure_checkpoint_dir(spark)
+    records = P.catalogue_records(read_table(spark, d, "product_docs")).checkpoint()
+    return P.split_catalogue(records)[0]
 
 
 def _log(spark, d) -> DataFrame:
