@@ -25,7 +25,7 @@ from recordmill.session import ship_package
 CHUNKS = re.compile(r"[^ \t-\r]+")
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 #: One in so many sequences of a partition with a gap is packed again, in one in so many partitions.
-EXCHANGE = 4
+EXCHANGE = 2
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 
@@ -127,18 +127,18 @@ def _packer(capacity: int, turn: int, last: bool):
     return pack_partition
 
 
-def pack(pieces: DataFrame, capacity: int, per_partition: int = 100_000, least_partitions: int = 48) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, per_partition: int = 20_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Pieces are dealt by a number of their own, so repeated rows spread like any others.
-    Each exchange gathers about a quarter of the sequences before it in a quarter of the
-    partitions, so a partition's size stays the same at any scale.
+    Each exchange gathers about half of the sequences before it in half of the partitions,
+    so a partition's size stays the same at any scale.
     """
     spark = pieces.sparkSession
     ship_package(spark)
     names = pieces.columns
     waiting = stored(pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number")), "pieces")
-    partitions = max(least_partitions, -(-waiting.count() // per_partition))
+    partitions = max(1, -(-waiting.count() // per_partition))
     schema = waiting.select("row", "length", "number").schema
     for name, kind in (("sequence_id", "long"), ("offset", "long"), ("settled", "boolean")):
         schema = schema.add(name, kind)

@@ -56,7 +56,7 @@ def test_the_bound_proves_that_large_pieces_need_a_bin_each():
 def test_every_row_is_packed_once_and_sequences_have_no_gaps(spark):
     lengths = np.random.default_rng(3).integers(1, 101, 3000).tolist() + [50] * 1000
     rows = spark.createDataFrame([(i % 7, n, "x") for i, n in enumerate(lengths)], "doc_id long, length long, number string")
-    found = pack(rows, 100, per_partition=200).collect()
+    found = pack(rows, 100, per_partition=1000).collect()
     assert sorted(r["length"] for r in found) == sorted(lengths)
     sequences = defaultdict(list)
     for r in found:
