@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -190,27 +191,32 @@ def identify(docs: DataFrame, model: PieceModel, keep: list[str]) -> DataFrame:
 
     def start():
         model = shared.value
-        names, known, scores = [*model.languages, "und"], {}, []
+        names, known = [*model.languages, "und"], {}
+        scores = np.zeros((0, len(model.languages)))
 
-        def compute(texts):
+        def judge(texts):
             nonlocal scores
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                scores = []
+                scores = np.zeros((0, len(model.languages)))
             words = [letter_words(t) for t in texts]
-            if not model.languages:
-                best, top = np.full(len(texts), 0), np.zeros(len(texts))
-            else:
-                new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in known]
+            best, top = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            if model.languages:
+                new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in known]
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                scores = np.vstack([scores, word_log_likelihoods(new, model)]) if len(scores) else word_log_likelihoods(new, model)
-                best, top = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+                scores = np.vstack([scores, word_log_likelihoods(new, model)])
                 for i, ws in enumerate(words):
                     if ws:
                         total = scores[np.fromiter(map(known.__getitem__, ws), np.int64, len(ws))].sum(axis=0)
                         odds = np.exp(total - total.max())
                         best[i] = odds.argmax()
                         top[i] = odds.max() / odds.sum()
+            return best, top
+
+        def compute(texts):
+            # A thousand texts at a time keep few words in memory.
+            parts = [judge(texts[i : i + 1000]) for i in range(0, len(texts), 1000)]
+            best, top = (np.concatenate(x) for x in zip(*parts, strict=True))
             return [pa.array([names[i] for i in best], pa.string()), pa.array(top)]
 
         return compute
