@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from recordmill.llm.common import stored, table, tokenizer_file
 from recordmill.llm.decontamination import match_benchmark
+from recordmill.llm.expressions import let
 from recordmill.llm.language import fit, identify, public_pieces
 from recordmill.llm.near_duplicates import group_near_duplicates
 from recordmill.llm.packing import pack, tokenise
@@ -42,8 +43,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """All documents, with personal data and the words that reveal it replaced by their kind."""
     found = find_personal_data(docs, docs.columns)
     clean = F.when(F.size("spans") > 0, sanitised(F.col("text"), F.col("spans"))).otherwise(F.col("row.text"))
-    new = {"text": clean, "n_chars": F.length(clean).cast("long")}
-    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    found = found.select("row", let(clean, lambda t: F.struct(t.alias("text"), F.length(t).cast("long").alias("n_chars"))).alias("new"))
+    return found.select(*[F.col("new" if c in ("text", "n_chars") else "row")[c].alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

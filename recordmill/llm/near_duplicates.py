@@ -28,15 +28,19 @@ HASHES = BANDS * ROWS
 #: Signature positions compared before each look at the posterior.
 BATCH = 32
 MISS = 1e-6
-#: Members of one bucket that are compared in one task.
+#: Members of one bucket that are compared in one task, and rows that share a call.
 BLOCK = 2000
+ROWS_PER_CALL = 20_000
+PAIRS_AT_ONCE = 100_000
 #: Partners of a node in another group that are confirmed in each turn; None stands for all.
-PARTNERS = (1, 16, None)
+PARTNERS = (1, None)
 REMEMBERED_WORDS = 400_000
 
 _draw = np.random.default_rng(20240229)
 _FACTORS = _draw.integers(1, 2**32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _SHIFTS = _draw.integers(0, 2**32, HASHES, dtype=np.uint64).astype(np.uint32)
+#: Room for hash values, small enough to stay in a core's cache.
+_SPACE = np.empty((256, HASHES), np.uint32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,8 +72,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over the set."""
     short = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
     least = np.full(HASHES, 2**32 - 1, np.uint32)
-    for i in range(0, len(short), 1024):
-        np.minimum(least, (short[i : i + 1024, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+    for i in range(0, len(short), len(_SPACE)):
+        part = short[i : i + len(_SPACE), None]
+        values = np.multiply(part, _FACTORS, out=_SPACE[: len(part)])
+        np.minimum(least, np.add(values, _SHIFTS, out=values).min(axis=0), out=least)
     return least
 
 
@@ -187,7 +193,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("v").alias("number"), F.col("u").alias("root")).unionByName(roots)
 
 
-def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], partners: int | None) -> DataFrame:
+def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], partners: int | None, calls: int) -> DataFrame:
     """Candidate pairs across groups in the same bucket, from ``members`` (key, number, root).
 
     The group of a bucket's smallest member is its main group. All others are strays, and go
@@ -203,30 +209,36 @@ def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], pa
     strays = mixed.where(stray).select("key", "number", "root", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("stray"))
     rows = own.unionByName(strays).join(nodes.select("number", "digest"), "number")
     # Small blocks share a call; a block is never split between two.
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "block"), F.lit(4096)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "block"), F.lit(calls)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, block in rows.groupby(["key", "block"], sort=False):
-            probes, others = block[block["stray"]], block[~block["stray"]]
-            if probes.empty or others.empty:
-                continue
-            digests, numbers, roots = _bytes(others["digest"]), others["number"].to_numpy(), others["root"].to_numpy()
-            for number, root, digest in zip(probes["number"], probes["root"], _bytes(probes["digest"]), strict=True):
-                across = np.flatnonzero(roots != root)
-                alive, matches = survivors(np.broadcast_to(digest, (len(across), HASHES)), digests[across], least)
-                if not len(alive):
-                    continue
-                chosen = across[alive]
-                if partners:
-                    ranked = np.lexsort((numbers[chosen], -matches, roots[chosen]))
-                    chosen = chosen[ranked]
-                    starts = np.flatnonzero(np.r_[True, roots[chosen][1:] != roots[chosen][:-1]])
-                    place = np.arange(len(chosen)) - np.repeat(starts, np.diff(np.r_[starts, len(chosen)]))
-                    chosen = chosen[place < partners]
-                found.append(np.column_stack([np.maximum(numbers[chosen], number), np.minimum(numbers[chosen], number)]))
-        pairs = np.unique(np.vstack(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+        block = rows.groupby(["key", "block"]).ngroup().to_numpy()
+        stray, digests = rows["stray"].to_numpy(), _bytes(rows["digest"])
+        numbers, roots = rows["number"].to_numpy(), rows["root"].to_numpy()
+        probes, others = np.flatnonzero(stray), np.flatnonzero(~stray)
+        others = others[np.argsort(block[others], kind="stable")]
+        first = np.searchsorted(block[others], block[probes])
+        count = np.searchsorted(block[others], block[probes], side="right") - first
+        found = [np.zeros((0, 2), np.int64)]
+        turns = np.cumsum(count) // PAIRS_AT_ONCE
+        for turn in np.unique(turns):
+            own = np.flatnonzero(turns == turn)
+            n = count[own]
+            left = np.repeat(probes[own], n)
+            right = others[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[own], n)]
+            across = roots[left] != roots[right]
+            left, right = left[across], right[across]
+            alive, matches = survivors(digests[left], digests[right], least)
+            left, right = left[alive], right[alive]
+            if partners and len(left):
+                ranked = np.lexsort((numbers[right], -matches, roots[right], left))
+                left, right = left[ranked], right[ranked]
+                new = np.r_[True, (left[1:] != left[:-1]) | (roots[right][1:] != roots[right][:-1])]
+                starts = np.flatnonzero(new)
+                chosen = np.arange(len(left)) - starts[np.cumsum(new) - 1] < partners
+                left, right = left[chosen], right[chosen]
+            found.append(np.sort(np.column_stack([numbers[left], numbers[right]]), axis=1)[:, ::-1])
+        return pd.DataFrame(np.unique(np.vstack(found), axis=0), columns=["a", "b"])
 
     return rows.groupBy("part").applyInPandas(compare, "a long, b long").distinct()
 
@@ -272,9 +284,10 @@ def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75,
     likely = led.join(digest("a"), "a").join(digest("b"), "b").mapInPandas(prune, "a long, b long")
     links = stored(confirm(likely, texts, threshold), "confirmed")
     roots = stored(components(links), "roots")
+    calls = -(-members.count() // ROWS_PER_CALL) + 1
     for partners in PARTNERS:
         grouped = members.join(roots, "number", "left").select("key", "number", F.coalesce("root", "number").alias("root"))
-        more = stored(confirm(_stray_pairs(grouped, texts, least, partners), texts, threshold), "confirmed")
+        more = stored(confirm(_stray_pairs(grouped, texts, least, partners, calls), texts, threshold), "confirmed")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = stored(components(links), "roots")
