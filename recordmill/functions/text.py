@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # Integer text: optional sign and ASCII digits.
-INT_RE = r"^[+-]?[0-9]+$"
+INT_RE = r"^[+-]?[0-9]+\z"
 # Unsigned integer text: ASCII digits only.
-DIGITS_RE = r"^[0-9]+$"
+DIGITS_RE = r"^[0-9]+\z"
 # Decimal number with exactly one dot and at least one digit, optional exponent.
-DOTTED_DECIMAL_RE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOTTED_DECIMAL_RE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number spelling accepted for price changes.
-NAN_RE = r"^[+-]?(?i:nan)$"
+NAN_RE = r"^[+-]?(?i:nan)\z"
 
 
 def strip(c: Column | str) -> Column:
@@ -50,11 +50,6 @@ def parse_decimal(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_RE), c.try_cast("double"))
 
 
-def parse_dotted_decimal(c: Column) -> Column:
-    """Decimal number text with one dot as DOUBLE, else null."""
-    return F.when(c.rlike(DOTTED_DECIMAL_RE), c.try_cast("double"))
-
-
 def parse_decimal_or_nan(c: Column) -> Column:
     """Decimal number or nan (any case) as DOUBLE, else null."""
     return F.when(c.rlike(NAN_RE), F.lit(float("nan"))).otherwise(parse_decimal(c))

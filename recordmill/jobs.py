@@ -115,9 +115,9 @@ def load_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _out(spark, "cinema")
     raw = _cinema_raw(spark, tables_dir)
     tables = C.load_cinema_tables(*raw)
-    counts = []
+    counts, published = [], {}
     for name, (table, quarantine) in tables.items():
-        loaded = publish(spark, table, f"{out}/{name}")
+        loaded = published[name] = publish(spark, table, f"{out}/{name}")
         held = publish(spark, quarantine.withColumn("table_name", F.lit(name)), f"{out}/quarantine/{name}")
         counts.append(
             loaded.select(F.lit(1).alias("_l"), F.lit(0).alias("_q"))
@@ -129,6 +129,8 @@ def load_cinema(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
             )
         )
+    publish(spark, C.session_orphans(published["films"], published["sessions"]), f"{out}/audit/session_orphans")
+    publish(spark, C.ticket_orphans(published["sessions"], published["tickets"]), f"{out}/audit/ticket_orphans")
     out_counts = counts[0]
     for c in counts[1:]:
         out_counts = out_counts.unionByName(c)

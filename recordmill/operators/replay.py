@@ -66,6 +66,8 @@ def _as_int(param: str | None) -> int | None:
     p = param.strip()
     if not _INT.fullmatch(p):
         return None
+    if len(p.lstrip("+-0")) > 19:  # beyond 64 bits, and int() refuses very long texts
+        return None
     v = int(p)
     return v if _LONG_MIN <= v <= _LONG_MAX else None
 

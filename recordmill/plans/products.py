@@ -13,7 +13,7 @@ from recordmill.operators.summary import top_k
 from recordmill.plans import sql_blocks as S
 from recordmill.schemas import PRODUCT_COLUMNS
 from recordmill.sinks.export import report_rows
-from recordmill.sinks.store import SnapshotStore, publish
+from recordmill.sinks.store import publish
 from recordmill.sources import jsondocs as J
 from recordmill.sources.changelog import parse_change_log, split_change_lines
 
@@ -225,24 +225,17 @@ def products_report_job(spark: SparkSession, docs: DataFrame, log: DataFrame, ou
     """Load the catalogue, replay the log once and run the four analyses.
 
     The loaded and the replayed tables are separate snapshots, so the loaded table
-    is never changed. The replayed snapshot records the log's largest seq; a rerun
-    over the same output folder finds it and reuses the snapshot instead of applying
-    the log twice. An empty catalogue produces no report rows.
+    is never changed, and a rerun over the same output folder replays the whole log
+    from it again. An empty catalogue produces no report rows.
     """
     if docs.isEmpty():
         return spark.createDataFrame([], "step bigint, row_no bigint, row string")
-    replayed_store = SnapshotStore(spark, f"{out_dir}/products_replayed")
-    meta = replayed_store.meta()
-    if meta is not None and meta.get("complete"):
-        replayed = replayed_store.read()
-    else:
-        records = publish(spark, catalogue_records(docs), f"{out_dir}/catalogue_records")
-        products, quarantine, conflicts = split_catalogue(records)
-        loaded = publish(spark, products, f"{out_dir}/products")
-        publish(spark, quarantine, f"{out_dir}/product_quarantine")
-        publish(spark, conflicts, f"{out_dir}/product_name_conflicts")
-        replayed_store.commit(replay_product_changes(loaded, log), {"complete": True})
-        replayed = replayed_store.read()
+    records = publish(spark, catalogue_records(docs), f"{out_dir}/catalogue_records")
+    products, quarantine, conflicts = split_catalogue(records)
+    loaded = publish(spark, products, f"{out_dir}/products")
+    publish(spark, quarantine, f"{out_dir}/product_quarantine")
+    publish(spark, conflicts, f"{out_dir}/product_name_conflicts")
+    replayed = publish(spark, replay_product_changes(loaded, log), f"{out_dir}/products_replayed")
     desc_cat = [F.col("category").asc_nulls_first()]
     one = top_k(replayed, _most_updated_order(), 10)
     four = top_k(

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header row, quoted fields and doubled quotes."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
+    """Read CSV files with a header row, quoted fields and doubled quotes.
+
+    Columns are matched by their header names, in any order; further columns are left out.
+    A missing column raises an error, and so does a file whose header differs from the
+    first one's.
+    """
+    read = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    header = read.csv(paths).columns
+    if missing := [name for name in schema.names if name not in header]:
+        raise ValueError(f"the header lacks {missing}")
+    declared = {field.name: field for field in schema}
+    found = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    rows = read.schema(found).option("enforceSchema", False).option("mode", "PERMISSIVE").csv(paths)
+    return rows.select(*schema.names)

@@ -17,23 +17,43 @@ def _check_visible(paths: list[str]) -> None:
         )
 
 
-def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per file: path, file_index (its place in ``paths``), content bytes.
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, file_index`` of every file that the files, folders and globs in ``paths`` name.
 
-    Each file is read by one task; many files spread over the cluster.
+    Files follow the order of ``paths``, and inside a folder or glob the order of their
+    names. A path that names no file raises an error.
     """
     _check_visible(paths)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    qualified = []
+    found: list[str] = []
     for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        qualified.append(hp.getFileSystem(conf).makeQualified(hp).toString())
-    # binaryFile reports fully qualified paths; an equi-join against the caller's
-    # list (one row per file, broadcast) restores the caller's order.
-    order = spark.createDataFrame([(i, p) for i, p in enumerate(qualified)], "file_index long, path string")
-    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return raw.join(F.broadcast(order), "path", "inner").select("path", "file_index", "content")
+        pattern = jvm.org.apache.hadoop.fs.Path(p)
+        fs = pattern.getFileSystem(conf)
+        own = []
+        for match in fs.globStatus(pattern) or []:
+            files = fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                own.append(files.next().getPath().toString())
+        own = [f for f in sorted(own) if not os.path.basename(f).startswith(("_", "."))]
+        if not own:
+            raise FileNotFoundError(f"no file matches {p}")
+        found += own
+    return spark.createDataFrame(list(enumerate(dict.fromkeys(found))), "file_index long, path string")
+
+
+def load_files(spark: SparkSession, kind: str, paths: list[str], **options: str) -> DataFrame:
+    return spark.read.format(kind).options(recursiveFileLookup="true", **options).load(paths)
+
+
+def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file: path, file_index (its place in the order of ``paths``), content bytes.
+
+    Each file is read by one task; many files spread over the cluster.
+    """
+    order = list_files(spark, paths)
+    raw = load_files(spark, "binaryFile", paths).select("path", "content")
+    return raw.join(order, "path", "inner").select("path", "file_index", "content")
 
 
 def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -44,23 +64,26 @@ def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of text files: ``line_id, file, line_no, line``.
 
-    Each file is read whole by one task, so every line knows its number within its
-    file (a splitting reader would lose it); many files spread over the cluster.
-    ``line_no`` counts from 1; a final newline does not start another line; a
-    carriage return before the newline stays in the line. ``line_id`` numbers all
-    lines in the order of ``paths`` and then of the lines, without gaps.
+    A large file is read by many tasks; a line's place follows from its split and its
+    order there. ``line_no`` counts from 1; a final newline does not start another line; a
+    carriage return before the newline stays in the line. ``line_id`` numbers all lines in
+    the order of the files and then of the lines, without gaps.
     """
-    from recordmill.operators.numbering import dense_number
-
-    texts = read_whole_texts(spark, paths)
-    parts = texts.select("path", "file_index", F.split(F.col("content"), "\n", -1).alias("_parts"))
-    lines = parts.select(
-        "path", "file_index", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_pos", "line")
-    ).filter(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
-    ordered = lines.select(
-        F.col("path").alias("file"),
-        (F.col("_pos") + 1).alias("line_no"),
-        "line",
-        (F.col("file_index") * F.lit(1 << 40) + F.col("_pos")).alias("_order"),
+    from recordmill.operators.numbering import number_rows
+
+    order = list_files(spark, paths)
+    lines = load_files(spark, "text", paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    )
+    # Both forms of a path, with and without escapes, must name the same file.
+    plain = lambda c: F.regexp_replace(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    order = order.select("file_index", F.col("path").alias("file"), plain(F.regexp_replace("path", "%", "%25")).alias("_file"))
+    lines = lines.withColumn("_file", plain(F.col("path"))).join(order, "_file")
+    numbered = number_rows(lines.select("file", "file_index", "_split", "_place", "line"), ["file_index", "_split", "_place"], "line_id", 0)
+    first = numbered.groupBy("file").agg(F.min("line_id").alias("_first"))
+    return numbered.join(first, "file").select(
+        "line_id", "file", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line"
     )
-    return dense_number(ordered, ["_order"], name="line_id", start=0).drop("_order")

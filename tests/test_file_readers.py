@@ -81,3 +81,43 @@ def test_change_log_files_number_lines_across_files(spark):
         (0, "lamp", "quantity_add", "5"),
         (2, "lamp ", "price_abs", "-1.5"),
     ]
+
+
+def test_folders_and_globs_give_every_file(spark):
+    folder = tempfile.mkdtemp(prefix="many-", dir="/tmp")
+    for name in ("b.text", "a.text", "c d%.text"):
+        _write(folder, name, f"id::{name}\n=====\n".encode())
+    for paths in ([folder], [folder + "/*.text"]):
+        rows = [(r.line_no, r.line) for r in read_kv_lines(spark, paths).orderBy("line_id").collect()]
+        assert rows == [(i, x) for n in ("a.text", "b.text", "c d%.text") for i, x in ((1, f"id::{n}"), (2, "====="))]
+    with pytest.raises(FileNotFoundError):
+        read_kv_lines(spark, [folder + "/*.csv"])
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="split-", dir="/tmp")
+    path = _write(folder, "long.text", "".join(f"line {i}\n" for i in range(20_000)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_kv_lines(spark, [path]).orderBy("line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.line_id, r.line_no, r.line) for r in rows] == [(i, i + 1, f"line {i}") for i in range(20_000)]
+
+
+def test_large_json_arrays_give_every_element(spark):
+    """Larger than one VARIANT value may be."""
+    folder = tempfile.mkdtemp(prefix="json-", dir="/tmp")
+    element = json.dumps({"name": "x" * 1_000_000})
+    _write(folder, "big.json", ("[" + ",\n".join([element] * 140) + "]").encode())
+    docs = read_json_arrays(spark, [folder])
+    assert docs.selectExpr("count(*)", "min(length(doc))", "max(pos)").first()[:] == (140, len(element), 139)
+
+
+def test_csv_columns_are_matched_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    path = _write(folder, "films.csv", b"film_id,genre,extra,title,rating,duration\n1,Drama,x,Plain,7.5,100\n")
+    assert tuple(read_csv(spark, path, FILMS).first()) == (1, "Plain", "Drama", 100, 7.5)
+    with pytest.raises(ValueError):
+        read_csv(spark, _write(folder, "short.csv", b"film_id,title\n1,x\n"), FILMS)
