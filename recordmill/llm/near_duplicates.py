@@ -7,7 +7,7 @@ survivors are confirmed on their full shingle sets.
 
 No bucket is expanded into all its pairs. First each node meets one leader of its buckets,
 which already joins most copies. Afterwards only nodes outside their bucket's main group
-are compared with the rest, and the likeliest partners are confirmed first.
+are compared with the rest: with the likeliest partners first, then with all candidates.
 """
 
 from __future__ import annotations
@@ -30,10 +30,8 @@ BATCH = 32
 MISS = 1e-6
 #: Members of one bucket that are compared in one task, and rows that share a call.
 BLOCK = 2000
-ROWS_PER_CALL = 20_000
+ROWS_PER_CALL = 5_000
 PAIRS_AT_ONCE = 100_000
-#: Partners of a node in another group that are confirmed in each turn; None stands for all.
-PARTNERS = (1, None)
 REMEMBERED_WORDS = 400_000
 
 _draw = np.random.default_rng(20240229)
@@ -193,11 +191,39 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("v").alias("number"), F.col("u").alias("root")).unionByName(roots)
 
 
-def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], partners: int | None, calls: int) -> DataFrame:
-    """Candidate pairs across groups in the same bucket, from ``members`` (key, number, root).
+class _SetsByRow:
+    """Shingle sets of one call's rows, made when first needed; a node's rows share one."""
+
+    def __init__(self, texts: np.ndarray, numbers: np.ndarray):
+        self.texts, self.numbers, self.sets, self.hashes = texts, numbers, {}, WordHashes()
+
+    def get(self, row: int) -> np.ndarray:
+        number = self.numbers[row]
+        if number not in self.sets:
+            self.sets[number] = shingle_set(self.texts[row], self.hashes)
+        return self.sets[number]
+
+    def linked(self, left: np.ndarray, right: np.ndarray, threshold: int) -> np.ndarray:
+        """Whether each pair of rows links; equal values of ``left`` stand together."""
+        starts = np.flatnonzero(np.r_[True, left[1:] != left[:-1]])
+        out = []
+        for first, end in zip(starts, np.r_[starts[1:], len(left)], strict=True):
+            own, others = self.get(left[first]), [self.get(r) for r in right[first:end]]
+            sizes = np.fromiter(map(len, others), np.int64, len(others))
+            every = np.concatenate(others)
+            there = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+            both = np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
+            out.append(100 * both >= threshold * (len(own) + sizes - both))
+        return np.concatenate(out)
+
+
+def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], threshold: int, calls: int, every: bool) -> DataFrame:
+    """Pairs across groups in the same bucket, from ``members`` (key, number, root).
 
     The group of a bucket's smallest member is its main group. All others are strays, and go
-    to each block of the bucket's members.
+    to each block of the bucket's members. A stray's likeliest partner in each other group
+    comes back unconfirmed. With ``every``, all its candidates are compared on their full sets
+    where they are, and one link to each group that has any comes back.
     """
     main = members.groupBy("key").agg(
         F.min(F.struct("number", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
@@ -207,7 +233,7 @@ def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], pa
     stray = F.col("root") != F.col("main")
     own = mixed.select("key", "number", "root", F.pmod(F.xxhash64("number"), blocks).cast("int").alias("block"), F.lit(False).alias("stray"))
     strays = mixed.where(stray).select("key", "number", "root", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("stray"))
-    rows = own.unionByName(strays).join(nodes.select("number", "digest"), "number")
+    rows = own.unionByName(strays).join(nodes.select("number", "digest", *["text"] * every), "number")
     # Small blocks share a call; a block is never split between two.
     rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "block"), F.lit(calls)))
 
@@ -219,7 +245,7 @@ def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], pa
         others = others[np.argsort(block[others], kind="stable")]
         first = np.searchsorted(block[others], block[probes])
         count = np.searchsorted(block[others], block[probes], side="right") - first
-        found = [np.zeros((0, 2), np.int64)]
+        found, sets = [np.zeros((0, 2), np.int64)], _SetsByRow(rows["text"].to_numpy(), numbers) if every else None
         turns = np.cumsum(count) // PAIRS_AT_ONCE
         for turn in np.unique(turns):
             own = np.flatnonzero(turns == turn)
@@ -230,13 +256,14 @@ def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], pa
             left, right = left[across], right[across]
             alive, matches = survivors(digests[left], digests[right], least)
             left, right = left[alive], right[alive]
-            if partners and len(left):
+            if every and len(left):
+                linked = sets.linked(left, right, threshold)
+                left, right, matches = left[linked], right[linked], matches[linked]
+            if len(left):
                 ranked = np.lexsort((numbers[right], -matches, roots[right], left))
                 left, right = left[ranked], right[ranked]
                 new = np.r_[True, (left[1:] != left[:-1]) | (roots[right][1:] != roots[right][:-1])]
-                starts = np.flatnonzero(new)
-                chosen = np.arange(len(left)) - starts[np.cumsum(new) - 1] < partners
-                left, right = left[chosen], right[chosen]
+                left, right = left[new], right[new]
             found.append(np.sort(np.column_stack([numbers[left], numbers[right]]), axis=1)[:, ::-1])
         return pd.DataFrame(np.unique(np.vstack(found), axis=0), columns=["a", "b"])
 
@@ -285,9 +312,10 @@ def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75,
     links = stored(confirm(likely, texts, threshold), "confirmed")
     roots = stored(components(links), "roots")
     calls = -(-members.count() // ROWS_PER_CALL) + 1
-    for partners in PARTNERS:
+    for every in (False, True):
         grouped = members.join(roots, "number", "left").select("key", "number", F.coalesce("root", "number").alias("root"))
-        more = stored(confirm(_stray_pairs(grouped, texts, least, partners, calls), texts, threshold), "confirmed")
+        more = _stray_pairs(grouped, texts, least, threshold, calls, every)
+        more = stored(more if every else confirm(more, texts, threshold), "confirmed")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = stored(components(links), "roots")
