@@ -18,7 +18,7 @@ from recordmill.operators.summary import top_k
 from recordmill.plans import sql_blocks as S
 from recordmill.schemas import REVIEW_COLUMNS
 from recordmill.sinks.export import report_rows
-from recordmill.sinks.store import AppendStore, publish
+from recordmill.sinks.store import TableSetStore, publish
 
 SCORES = ["convenience", "functionality", "rating", "security"]
 
@@ -184,27 +184,28 @@ def append_review_files(spark: SparkSession, root: str, batch_rows: DataFrame) -
     """Append one batch of review files to the table stored under ``root``.
 
     Files already recorded as loaded are skipped. Rows with a name get ids after the
-    largest stored id, in seq order; null-name rows go to the quarantine part of the
-    same commit. The part's commit file records every loaded file and the largest
-    id, so a batch retried after a stop loads nothing twice.
+    largest stored id, in seq order; null-name rows go to ``review_quarantine``. One
+    commit file publishes both tables' new rows with every loaded file and the largest
+    id, so a batch retried after a stop loads nothing twice into either table.
     """
-    store = AppendStore(spark, f"{root}/reviews")
+    store = TableSetStore(spark, root)
     meta = store.meta() or {"files": [], "max_id": 0}
     loaded = set(meta["files"])
     files = [r[0] for r in batch_rows.select("file").distinct().collect()]
     todo = sorted(f for f in files if f not in loaded)
     if not todo:
-        return store.read_all()
+        return store.read_parts("reviews")
     fresh = batch_rows.filter(F.col("file").isin(todo))
     good = fresh.filter(F.col("name").isNotNull())
     numbered = dense_number(good, ["seq"], name="_n", start=1)
     part = numbered.select((F.lit(meta["max_id"]) + F.col("_n")).alias("id"), *REVIEW_COLUMNS[1:])
     quarantine = fresh.filter(F.col("name").isNull()).select("seq", "file", "pos", F.lit("null_name").alias("reason"))
     added = good.count()
-    quarantine_store = AppendStore(spark, f"{root}/review_quarantine")
-    quarantine_store.commit(quarantine, {"files": sorted(loaded | set(todo))})
-    store.commit(part, {"files": sorted(loaded | set(todo)), "max_id": meta["max_id"] + added})
-    return store.read_all()
+    progress = {"files": sorted(loaded | set(todo)), "max_id": meta["max_id"] + added}
+    store.commit_tables({"reviews": part, "review_quarantine": quarantine}, progress)
+    return store.read_parts("reviews")
+
+
 REVIEW_SCORES_BY_BUILDING_SQL = f"""WITH {_RB}
 SELECT b.id AS building_id, b.name, b.city, count(r.id) AS review_count, avg(r.convenience) AS avg_convenience,
   avg(r.functionality) AS avg_functionality, avg(r.rating) AS avg_rating, avg(r.security) AS avg_security

@@ -118,6 +118,10 @@ class TableSetStore(SnapshotStore):
             return None
         return self.spark.read.parquet(f"{self.path(version)}/{name}")
 
+    def read_parts(self, name: str) -> DataFrame:
+        """The rows of ``name`` in all versions, where each commit holds only new rows."""
+        return self.spark.read.parquet(*[f"{self.path(v)}/{name}" for v in self._versions()])
+
 
 def publish(spark: SparkSession, df: DataFrame, root: str, meta: dict | None = None) -> DataFrame:
     """Commit ``df`` as the new version of the table at ``root`` and return it, read back."""
