@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,20 +22,63 @@ from pyspark.sql import functions as F
 from recordmill.llm.common import map_texts, stored, table, tokenizer_file
 from recordmill.session import ship_package
 
-#: Gaps over which neither the tokenizer's normaliser nor its merges reach.
-CHUNKS = re.compile(r"[^ \t-\r]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A run of Latin letters that ends at an ASCII character or the text's end, or else all up to the
+#: next white space. Neither the tokenizer's normaliser nor its merges reach over these borders.
+CHUNKS = re.compile(rf"[{_LETTERS}]++(?=[\x00-@\[-`{{-\x7f]|\Z)|[^ \t-\r]+")
+LETTERS_ONLY = re.compile(f"[{_LETTERS}]+")
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 #: One in so many sequences of a partition with a gap is packed again, in one in so many partitions.
 EXCHANGE = 2
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Words that the tokenizer takes as one string.
+JOINED_WORDS = 256
+
+
+def word_encoder(tokenizer):
+    """A function from distinct chunks to the bytes of each one's ids.
+
+    A run of letters is one word to the tokenizer, so its last id alone is one with a word
+    end. Such words are encoded many to a string, without the search for borders
+    inside them, and their ids are cut after the word ends.
+    """
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
+
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = WhitespaceSplit()
+    # The vocabulary spells a letter outside ASCII as one sign for each of its UTF-8 bytes.
+    signs = ByteLevel(add_prefix_space=False, use_regex=False)
+    spelling = {c: signs.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+    vocabulary = tokenizer.get_vocab()
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    closing[[i for piece, i in vocabulary.items() if piece.endswith(tokenizer.model.end_of_word_suffix)]] = True
+
+    def encode(chunks: set[str]) -> dict[str, bytes]:
+        letters = [c for c in chunks if LETTERS_ONLY.fullmatch(c)]
+        others = list(chunks.difference(letters))
+        encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found = {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(others, encoded, strict=True)}
+        letters.sort(key=str.isascii)
+        joined = [" ".join(letters[i : i + JOINED_WORDS]).lower() for i in range(0, len(letters), JOINED_WORDS)]
+        joined = [words if words.isascii() else words.translate(spelling) for words in joined]
+        encoded = plain.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4")
+        ends = (4 * np.flatnonzero(closing[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        found.update(zip(letters, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        return found
+
+    return encode
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int, keep: list[str]) -> DataFrame:
     """One row for each piece of at most ``capacity`` token ids.
 
     A document's ids are those of its whole text and a closing id 0; a null text has only
-    the latter. Returns the ``keep`` columns inside ``row``, with ``piece``, ``start``,
+    the latter. The file at ``tokenizer_path`` holds a vocabulary with word ends that
+    lower-cases and keeps letters apart from other characters. Returns the ``keep`` columns inside ``row``, with ``piece``, ``start``,
     ``length`` and ``ids_crc32``, the checksum of the ids as little-endian 32-bit numbers.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -44,7 +88,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int, keep: list[str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(shared.value), {}
+        encode, known = word_encoder(Tokenizer.from_str(shared.value)), {}
 
         def compute(texts):
             sizes, checks = [], []
@@ -52,9 +96,7 @@ def tokenise(docs: DataFrame, tokenizer_path: str, capacity: int, keep: list[str
                 words = [CHUNKS.findall(t or "") for t in texts[i : i + 500]]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                new = list({w for ws in words for w in ws}.difference(known))
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                known.update(encode({w for ws in words for w in ws}.difference(known)))
                 for ws in words:
                     ids = b"".join(map(known.__getitem__, ws)) + END_OF_DOCUMENT
                     sizes.append(len(ids) // 4)

@@ -1,13 +1,14 @@
 import os
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recordmill.llm.packing import best_fit, fewest_bins, pack, tokenise
+from recordmill.llm.packing import CHUNKS, best_fit, fewest_bins, pack, tokenise, word_encoder
 
 tokenizers = pytest.importorskip("tokenizers")
 
@@ -33,6 +34,28 @@ def test_pieces_hold_the_ids_of_the_whole_text(odd_docs, tokenizer_path):
     assert sorted(map(tuple, found.collect()), key=key) == sorted(expected, key=key)
 
 
+#: Letters, marks, digits, signs and gaps that the tokenizer joins or keeps apart, and its own special words.
+BORDERS = [*"abZéÉß×µªſİΣς中²1_'.,<|> \t\n\x1c\x85\xa0\u0301\u200d😀", "'re", "'s", "</w>", "<|endoftext|>"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(BORDERS), max_size=40).map("".join))
+def test_ids_of_chunks_join_to_those_of_the_text(text):
+    tokenizer, encode = _encoder()
+    chunks = CHUNKS.findall(text)
+    found = encode(set(chunks))
+    expected = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert b"".join(found[c] for c in chunks) == expected
+
+
+@cache
+def _encoder():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return tokenizer, word_encoder(tokenizer)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=60))
 def test_best_fit_never_beats_the_bound(lengths):
