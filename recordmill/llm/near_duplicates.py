@@ -8,6 +8,10 @@ survivors are confirmed on their full shingle sets.
 No bucket is expanded into all its pairs. First each node meets one leader of its buckets,
 which already joins most copies. Afterwards only nodes outside their bucket's main group
 are compared with the rest: with the likeliest partners first, then with all candidates.
+
+A bucket can hold very many texts that are similar but not linked, such as letters on one
+template. Its members meet only where they share one of their rarest shingles. Each pair
+that is similar enough does so, while the template's own shingles are too common to count.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.llm.common import map_texts, stored, table
@@ -33,6 +37,8 @@ BLOCK = 2000
 ROWS_PER_CALL = 5_000
 PAIRS_AT_ONCE = 100_000
 REMEMBERED_WORDS = 400_000
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 2**16
 
 _draw = np.random.default_rng(20240229)
 _FACTORS = _draw.integers(1, 2**32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -217,35 +223,54 @@ class _SetsByRow:
         return np.concatenate(out)
 
 
-def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], threshold: int, calls: int, every: bool) -> DataFrame:
-    """Pairs across groups in the same bucket, from ``members`` (key, number, root).
+def _mixed(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with more than one group, with the bucket's ``main`` group and size ``n``.
 
-    The group of a bucket's smallest member is its main group. All others are strays, and go
-    to each block of the bucket's members. A stray's likeliest partner in each other group
-    comes back unconfirmed. With ``every``, all its candidates are compared on their full sets
-    where they are, and one link to each group that has any comes back.
+    The group of a bucket's smallest member is its main group. All others are strays.
     """
     main = members.groupBy("key").agg(
         F.min(F.struct("number", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
     )
-    mixed = members.join(main.where("low < high").select("key", "main", "n"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    stray = F.col("root") != F.col("main")
-    own = mixed.select("key", "number", "root", F.pmod(F.xxhash64("number"), blocks).cast("int").alias("block"), F.lit(False).alias("stray"))
-    strays = mixed.where(stray).select("key", "number", "root", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("stray"))
-    rows = own.unionByName(strays).join(nodes.select("number", "digest", *["text"] * every), "number")
-    # Small blocks share a call; a block is never split between two.
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "block"), F.lit(calls)))
+    return members.join(main.where("low < high").select("key", "main", "n"), "key")
+
+
+def _cells(members: DataFrame, probe: Column, n_probes: Column, member: Column | bool = True) -> DataFrame:
+    """Rows by which each probe of a bucket meets each of its ``n`` members in one cell.
+
+    A cell holds about ``BLOCK`` probes and ``BLOCK`` members, however large the bucket is.
+    """
+    across, down = (F.greatest(F.ceil(n / BLOCK), F.lit(1)).cast("int") for n in (F.col("n"), n_probes))
+    place = lambda n: F.pmod(F.xxhash64("number"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    own = members.where(F.lit(member) if isinstance(member, bool) else member)
+    own = own.select("*", place(across).alias("block"), every(down).alias("line"), F.lit(False).alias("probes"))
+    return own.unionByName(members.where(probe).select("*", every(across).alias("block"), place(down).alias("line"), F.lit(True).alias("probes")))
+
+
+def _compare(cells: DataFrame, nodes: DataFrame, least: dict[int, int], calls: int, give: str, threshold: int = 0) -> DataFrame:
+    """What the probes of each cell find among its members of other groups.
+
+    ``likely`` gives each probe's likeliest partner, unconfirmed. ``links`` compares all
+    candidates on their full sets and gives one link to each group that has any. ``groups``
+    gives (number, root, key) where a text has candidates in the group ``key``; of each
+    pair, one ``rare`` end is needed.
+    """
+    rows = cells.join(nodes.select("number", "digest", *["text"] * (give == "links")), "number")
+    # Small cells share a call; a cell is never split between two.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "block", "line"), F.lit(calls)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        block = rows.groupby(["key", "block"]).ngroup().to_numpy()
-        stray, digests = rows["stray"].to_numpy(), _bytes(rows["digest"])
+        cell = rows.groupby(["key", "block", "line"]).ngroup().to_numpy()
+        probe, digests = rows["probes"].to_numpy(), _bytes(rows["digest"])
         numbers, roots = rows["number"].to_numpy(), rows["root"].to_numpy()
-        probes, others = np.flatnonzero(stray), np.flatnonzero(~stray)
-        others = others[np.argsort(block[others], kind="stable")]
-        first = np.searchsorted(block[others], block[probes])
-        count = np.searchsorted(block[others], block[probes], side="right") - first
-        found, sets = [np.zeros((0, 2), np.int64)], _SetsByRow(rows["text"].to_numpy(), numbers) if every else None
+        probes, others = np.flatnonzero(probe), np.flatnonzero(~probe)
+        others = others[np.argsort(cell[others], kind="stable")]
+        first = np.searchsorted(cell[others], cell[probes])
+        count = np.searchsorted(cell[others], cell[probes], side="right") - first
+        found = [np.zeros((0, 3 if give == "groups" else 2), np.int64)]
+        sets = _SetsByRow(rows["text"].to_numpy(), numbers) if give == "links" else None
+        if give == "groups":
+            rare, home = rows["rare"].to_numpy(), roots == rows["main"].to_numpy()
         turns = np.cumsum(count) // PAIRS_AT_ONCE
         for turn in np.unique(turns):
             own = np.flatnonzero(turns == turn)
@@ -253,21 +278,91 @@ def _stray_pairs(members: DataFrame, nodes: DataFrame, least: dict[int, int], th
             left = np.repeat(probes[own], n)
             right = others[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first[own], n)]
             across = roots[left] != roots[right]
+            if give == "groups":
+                across &= rare[left] | rare[right]
             left, right = left[across], right[across]
             alive, matches = survivors(digests[left], digests[right], least)
             left, right = left[alive], right[alive]
-            if every and len(left):
+            if give == "groups":
+                # The main group is the one to look in; of two strays, the smaller one's.
+                swap = home[left] | ~home[right] & (numbers[left] < numbers[right])
+                left, right = np.where(swap, right, left), np.where(swap, left, right)
+                found.append(np.unique(np.column_stack([numbers[left], roots[left], roots[right]]), axis=0))
+                continue
+            if give == "links" and len(left):
                 linked = sets.linked(left, right, threshold)
                 left, right, matches = left[linked], right[linked], matches[linked]
             if len(left):
-                ranked = np.lexsort((numbers[right], -matches, roots[right], left))
-                left, right = left[ranked], right[ranked]
-                new = np.r_[True, (left[1:] != left[:-1]) | (roots[right][1:] != roots[right][:-1])]
+                group = roots[right] if give == "links" else np.zeros(len(right), np.int64)
+                ranked = np.lexsort((numbers[right], -matches, group, left))
+                left, right, group = left[ranked], right[ranked], group[ranked]
+                new = np.r_[True, (left[1:] != left[:-1]) | (group[1:] != group[:-1])]
                 left, right = left[new], right[new]
             found.append(np.sort(np.column_stack([numbers[left], numbers[right]]), axis=1)[:, ::-1])
-        return pd.DataFrame(np.unique(np.vstack(found), axis=0), columns=["a", "b"])
+        names = ["number", "root", "key"] if give == "groups" else ["a", "b"]
+        return pd.DataFrame(np.unique(np.vstack(found), axis=0), columns=names)
+
+    schema = "number long, root long, key long" if give == "groups" else "a long, b long"
+    return rows.groupBy("part").applyInPandas(compare, schema).distinct()
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur, summed over those that share a counter."""
+
+    def count(batches):
+        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                np.add.at(counts, shingle_set(text, hashes) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    counts = np.zeros(COUNTERS, np.int64)
+    # At most one row for each counter.
+    for counter, n in texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n")).collect():
+        counts[counter] = n
+    return counts
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """The set's rarest shingles, and which of them are rare enough to look for larger sets.
+
+    Two sets that reach ``threshold`` have one of these in common, and it is rare enough in
+    the smaller set. This holds for any counts, as long as both sets use the same.
+    """
+    n = len(shingles)
+    order = np.lexsort((shingles, counts[shingles % np.uint64(COUNTERS)]))[: n + 1 + -threshold * n // 100]
+    return shingles[order], np.arange(len(order)) < n + 1 + -2 * threshold * n // (100 + threshold)
+
 
-    return rows.groupBy("part").applyInPandas(compare, "a long, b long").distinct()
+def _crowd_links(crowd: DataFrame, nodes: DataFrame, least: dict[int, int], threshold: int) -> DataFrame:
+    """Links between the groups of ``crowd`` (number, root), by way of their rarest shingles."""
+    texts = crowd.join(nodes.select("number", "text"), "number").select("text", "number", "root")
+    counts = _shingle_counts(texts)
+
+    def spread(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            for text, number, root in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                keys, rare = rarest_shingles(shingle_set(text, hashes), counts, threshold)
+                same = [pa.array(np.full(len(keys), x, np.int64)) for x in (number, root)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *same, pa.array(rare)], names=["key", "number", "root", "rare"])
+
+    sharing = stored(texts.mapInArrow(spread, "key long, number long, root long, rare boolean"), "rare")
+    sharing = stored(_mixed(sharing), "sharing")
+    stray = F.col("root") != F.col("main")
+    sides = sharing.groupBy("key").agg(F.count_if("rare").alias("n_rare"), F.count_if(stray).alias("n_stray")).where("n_rare > 0")
+    # Each pair has a rare end and a stray end; the fewer of the two go round.
+    few = F.col("n_rare") < F.col("n_stray")
+    cells = _cells(sharing.join(sides, "key"), F.when(few, F.col("rare")).otherwise(stray), F.least("n_rare", "n_stray"))
+    found = stored(_compare(cells, nodes, least, cells.count() // ROWS_PER_CALL + 1, "groups"), "candidates")
+
+    sizes = crowd.groupBy("root").agg(F.count("*").alias("n")).withColumnRenamed("root", "key")
+    sizes = found.groupBy("key").agg(F.count("*").alias("n_probes")).join(sizes, "key")
+    own = crowd.select(F.col("root").alias("key"), "number", "root", F.lit(False).alias("guest"))
+    both = own.unionByName(found.withColumn("guest", F.lit(True))).join(sizes, "key")
+    cells = _cells(both, F.col("guest"), F.col("n_probes"), ~F.col("guest"))
+    return _compare(cells, nodes, least, cells.count() // ROWS_PER_CALL + 1, "links", threshold)
 
 
 def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75, doc_id: str = "doc_id") -> DataFrame:
@@ -312,10 +407,19 @@ def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75,
     links = stored(confirm(likely, texts, threshold), "confirmed")
     roots = stored(components(links), "roots")
     calls = -(-members.count() // ROWS_PER_CALL) + 1
-    for every in (False, True):
-        grouped = members.join(roots, "number", "left").select("key", "number", F.coalesce("root", "number").alias("root"))
-        more = _stray_pairs(grouped, texts, least, threshold, calls, every)
-        more = stored(more if every else confirm(more, texts, threshold), "confirmed")
+    grouped = lambda: members.join(roots, "number", "left").select("key", "number", F.coalesce("root", "number").alias("root"))
+    stray = F.col("root") != F.col("main")
+    strays = _mixed(grouped()).where(F.col("n") > BLOCK).where(stray).groupBy("key").agg(F.count("*").alias("n"))
+    crowded = stored(strays.where(F.col("n") > BLOCK).select("key"), "crowded")
+    if not crowded.isEmpty():
+        crowd = stored(grouped().join(crowded, "key", "left_semi").select("number", "root").distinct(), "crowd")
+        links = links.unionByName(stored(_crowd_links(crowd, texts, least, threshold), "confirmed"))
+        roots = stored(components(links), "roots")
+        members = members.join(crowded, "key", "left_anti")
+    for give in ("likely", "links"):
+        # The crowded buckets are done, so the strays of each bucket fit one block.
+        more = _compare(_cells(_mixed(grouped()), stray, F.lit(1)), texts, least, calls, give, threshold)
+        more = stored(more if give == "links" else confirm(more, texts, threshold), "confirmed")
         if not more.isEmpty():
             links = links.unionByName(more)
             roots = stored(components(links), "roots")

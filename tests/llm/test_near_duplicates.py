@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from recordmill.llm import near_duplicates
 from recordmill.llm.near_duplicates import fewest_matches, group_near_duplicates
 
 
@@ -51,6 +52,21 @@ def test_groups_equal_those_over_all_pairs(spark, monkeypatch, block):
     assert sum(r["first"] for r in found) == len(groups)
 
 
+def test_unlinked_texts_on_one_template_seldom_meet(spark, monkeypatch):
+    draw = random.Random(3)
+    word = lambda: f"w{draw.randint(0, 10**9)}"
+    template = [word() for _ in range(150)]
+    texts = [" ".join(template + [word() for _ in range(50)]) for _ in range(300)]
+    texts += [t.rsplit(" ", 3)[0] + " another end" for t in texts[:20]]
+    docs = list(enumerate(texts))
+    made, compare = [], near_duplicates.confirm
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    monkeypatch.setattr(near_duplicates, "confirm", lambda pairs, *rest: made.append(pairs.count()) or compare(pairs, *rest))
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), ["doc_id"]).collect()
+    assert sorted((r["row"]["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == sorted(plain_groups(docs))
+    assert sum(made) < 5 * len(docs)
+
+
 def test_the_posterior_bound_misses_few_true_pairs():
     least = fewest_matches(0.75)
     equal = np.random.default_rng(1).random((200_000, 128)) < 0.75
