@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,20 @@ INLINE = set(
     " span strike strong sub sup time tt u var wbr".split()
 )
 VOID = {"br", "hr", "img", "input", "link", "meta", "wbr", "source", "col", "area", "base", "embed", "param", "track"}
+#: Elements that end an open paragraph.
+ENDS_P = set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5"
+    " h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+#: Open elements that a new one ends, as their end tags may be left out, and those it doesn't look beyond.
+_ROWS, _LISTS = {"tr", "tbody", "thead", "tfoot"}, {"ul", "ol", "menu", "dl", "table", "td", "th", "section", "article", "aside", "nav"}
+ENDS = {
+    "li": ({"li"}, _LISTS),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _LISTS)),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    **dict.fromkeys(_ROWS - {"tr"}, (_ROWS | {"td", "th"}, {"table"})),
+}
 MAIN, ASIDE = {"article", "main"}, {"nav", "header", "footer", "aside", "form", "dialog", "button", "fieldset", "menu"}
 #: Words in class names, ids and roles of elements that hold no main text.
 ASIDE_NAMES = re.compile(
@@ -53,7 +68,7 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int, bool]]:
     """
     page = page or ""
     blocks, parts, linked, holders = [], [], 0, [("", 0, False)]
-    in_link, at = False, 0
+    in_link, at, still_open = False, 0, Counter()
 
     def close_block():
         nonlocal parts, linked
@@ -70,6 +85,18 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int, bool]]:
             parts.append(text)
             linked += len(text) * in_link
 
+    def end(names: set[str], within: set[str] = frozenset()) -> bool:
+        """Close the nearest open element of ``names``, with all inside it; whether there was one."""
+        if any(still_open[n] for n in names):
+            for i in range(len(holders) - 1, 0, -1):
+                if holders[i][0] in names:
+                    still_open.subtract(h[0] for h in holders[i:])
+                    del holders[i:]
+                    return True
+                if holders[i][0] in within:
+                    break
+        return False
+
     for found in MARKUP.finditer(page):
         add(page[at : found.start()])
         at = found.end()
@@ -81,14 +108,17 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int, bool]]:
         if name in INLINE:
             continue
         close_block()
-        if name in VOID or name in {"p", "li", "td", "tr", "th", "dt", "dd", "html", "body"} and not found[4].strip():
-            continue
         if closing:
-            for i in range(len(holders) - 1, 0, -1):
-                if holders[i][0] == name:
-                    del holders[i:]
-                    break
-        else:
+            # Text after the end tags of the page still belongs to its body.
+            if name not in {"html", "body"}:
+                end({name})
+            continue
+        if name in ENDS_P:
+            end({"p"}, {"table", "td", "th", "button"})
+        if name in ENDS:
+            while end(*ENDS[name]):
+                pass
+        if name not in VOID:
             _, kind, label = holders[-1]
             named = " ".join(filter(None, (x for g in NAMES.findall(found[4]) for x in g)))
             if ASIDE_NAMES.search(named) or name in ASIDE and not (name == "header" and kind == 1):
@@ -96,6 +126,7 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int, bool]]:
             elif name in MAIN:
                 kind = 1
             holders.append((name, kind, label or "data-main" in found[4]))
+            still_open[name] += 1
     add(page[at:])
     close_block()
     return blocks

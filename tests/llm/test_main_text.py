@@ -21,6 +21,8 @@ PAGES = [
     ("<article><p>5 < 6 and &lt;b&gt; &eacute;&#233;</p><script>var t='</p>'; if (a<b) x()</script><style>p{}</style><!-- <p>no</p> --></article>", "5 < 6 and <b> éé"),
     ("<div class='cookie-banner'>We use cookies and so on and so forth on this page for all</div><article><p>Text", "Text"),
     ("<article><header><h1>Title</h1></header><form>Name <input></form><p>Body</p><div class='share'>Share this</div></article>", "Title Body"),
+    ("<article><p>One</p><p class='share'>Share this</p><p>Two</p><ul><li class='ad'>Buy<li>Three</ul><p class='promo'>Now<div>Four</div></article>", "One Two Three Four"),
+    ("<main><table><tr><td class='sidebar'><table><tr><td>Links</table>More<td>Text<tr><td>End</table><p>Last</main>", "Text End Last"),
 ]
 
 
@@ -29,6 +31,11 @@ def test_made_up_pages(tree, page, expected):
     assert main_text(page, tree) == expected
 
 
+def test_labels_end_with_their_element():
+    labels = {b[0]: b[4] for b in text_blocks("<body><p data-main class='text'>Yes</p><div>Next page</div>")}
+    assert labels == {"Yes": True, "Next page": False}
+
+
 def test_long_and_broken_markup_ends(tree):
     assert len(main_text("<article><p>" + "word " * 200_000, tree)) == 999_999
     assert text_blocks("<" * 20_000)[0][0] == "<" * 20_000
