@@ -481,3 +481,13 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     inputs = {name: read_table(spark, tables_dir, name) for name in RAW_TABLES}
     return run(spark, inputs, _out(spark, "all_reports"))
+
+
+def publish_record_store(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Publish all loaded tables under lasting names at ``location`` and describe them as read back."""
+    from recordmill.plans import record_store
+
+    inputs = {name: read_table(spark, tables_dir, name) for name in RAW_TABLES}
+    return record_store.describe_record_store(
+        record_store.publish_record_store(spark, inputs, location or _out(spark, "record_store"))
+    )

@@ -10,6 +10,7 @@ progress and data are published together.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,11 +69,17 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.path(version))
 
-    def commit(self, df: DataFrame, meta: dict | None = None, partition_by: list[str] | None = None) -> int:
+    def commit(
+        self,
+        df: DataFrame,
+        meta: dict | None = None,
+        partition_by: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
         """Write ``df`` as the next version and publish it with ``meta``.
 
-        A version folder left by a stopped write has no commit file; it is written
-        over, never read.
+        ``check`` sees the written rows first; if it raises, they are not published. A
+        version folder without a commit file is written over, never read.
         """
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
@@ -81,6 +88,8 @@ class SnapshotStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(target))
         body = json.dumps({"version": version, **(meta or {})})
         tmp = self._Path(f"{target}/_commit.tmp")
         out = self._fs.create(tmp, True)

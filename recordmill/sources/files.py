@@ -1,51 +1,107 @@
-"""Whole-file reads for formats that do not split (text blocks, pickle, MessagePack)."""
+"""Reading files by path, folder or pattern: as records of text, or whole for formats that do not split."""
 
 from __future__ import annotations
 
+import functools
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordmill.session import ship_package
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
 
-def _check_visible(paths: list[str]) -> None:
-    hidden = [p for p in paths if os.path.basename(p.rstrip("/")).startswith(("_", "."))]
-    if hidden:
-        raise ValueError(
-            "Spark's file listing skips names starting with '_' or '.'; "
-            f"link or copy these under another name first: {hidden[:5]}"
-        )
+
+def _is_data(name: str) -> bool:
+    """Whether a file found in a folder or by a pattern holds data: ``_part_1.text`` does, ``_SUCCESS`` does not."""
+    return not name.startswith(".") and (not name.startswith("_") or "." in name)
 
 
 def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``path, file_index`` of every file that the files, folders and globs in ``paths`` name.
+    """``path, file_index, length, hidden`` of every file that the files, folders and globs in ``paths`` name.
 
     Files follow the order of ``paths``, and inside a folder or glob the order of their
-    names. A path that names no file raises an error.
+    names. ``hidden`` files have names that Spark's own readers skip. Markers without an
+    extension, such as ``_SUCCESS``, and folders with such names count only if they are
+    named themselves. A path that names no file raises an error.
     """
-    _check_visible(paths)
+    return spark.createDataFrame(
+        [(i, path, length, _is_hidden(os.path.basename(path))) for i, (path, length) in enumerate(_found(spark, paths).items())],
+        "file_index long, path string, length long, hidden boolean",
+    )
+
+
+def _found(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Paths and lengths of the files that ``paths`` name, in order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found: list[str] = []
+    found: dict[str, int] = {}
     for p in paths:
         pattern = jvm.org.apache.hadoop.fs.Path(p)
         fs = pattern.getFileSystem(conf)
-        own = []
+        own = {}
         for match in fs.globStatus(pattern) or []:
+            top = match.getPath().toString()
             files = fs.listFiles(match.getPath(), True)
             while files.hasNext():
-                own.append(files.next().getPath().toString())
-        own = [f for f in sorted(own) if not os.path.basename(f).startswith(("_", "."))]
+                file = files.next()
+                path = file.getPath().toString()
+                folders = path[len(top) :].split("/")[:-1]
+                named = path == top and match.getPath().getName() == pattern.getName()
+                if named or _is_data(os.path.basename(path)) and not any(map(_is_hidden, folders)):
+                    own[path] = file.getLen()
         if not own:
             raise FileNotFoundError(f"no file matches {p}")
-        found += own
-    return spark.createDataFrame(list(enumerate(dict.fromkeys(found))), "file_index long, path string")
+        found |= {path: own[path] for path in sorted(own) if path not in found}
+    return found
 
 
 def load_files(spark: SparkSession, kind: str, paths: list[str], **options: str) -> DataFrame:
     return spark.read.format(kind).options(recursiveFileLookup="true", **options).load(paths)
 
 
+def _load_hidden(spark: SparkSession, files: DataFrame, separator: str) -> DataFrame:
+    """The records of files that Spark's own readers skip: ``path, split, place, value``."""
+    from recordmill.sources.byte_ranges import ByteRanges
+
+    ship_package(spark)
+    spark.dataSource.register(ByteRanges)
+    named = json.dumps([[r.path, r.length] for r in files.select("path", "length").collect()])
+    return spark.read.format("byte_ranges").options(files=named, separator=json.dumps(separator)).load()
+
+
+def read_records(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    """The files' texts, cut at every ``separator``: ``file, file_index, split, place, value``.
+
+    Large files are read by many tasks. ``split`` is where a task's part of a file begins,
+    and ``place`` rises inside it. The rows of a split stay together and in order.
+    """
+    order = list_files(spark, paths)
+    hidden = order.where("hidden")
+    # Both forms of a path, with and without escapes, must name the same file.
+    plain = lambda c: F.regexp_replace(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
+    key = order.select("file_index", F.col("path").alias("file"), plain(F.regexp_replace("path", "%", "%25")).alias("_file"))
+    columns = ["file", "file_index", "split", "place", "value"]
+    parts = []
+    if not order.where("NOT hidden").isEmpty():
+        lines = load_files(spark, "text", paths, lineSep=separator).select(
+            plain(F.col("_metadata.file_path")).alias("_file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            "value",
+        )
+        parts.append(lines.join(F.broadcast(key), "_file").select(*columns))
+    if not hidden.isEmpty():
+        own = hidden.select("file_index", F.col("path").alias("file"))
+        found = _load_hidden(spark, hidden, separator).withColumnRenamed("path", "file")
+        parts.append(found.join(F.broadcast(own), "file").withColumn("value", F.decode("value", "UTF-8")).select(*columns))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per file: path, file_index (its place in the order of ``paths``), content bytes.
 
@@ -53,6 +109,9 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     order = list_files(spark, paths)
     raw = load_files(spark, "binaryFile", paths).select("path", "content")
+    hidden = order.where("hidden")
+    if not hidden.isEmpty():
+        raw = raw.unionByName(_load_hidden(spark, hidden, "").select("path", F.col("value").alias("content")))
     return raw.join(order, "path", "inner").select("path", "file_index", "content")
 
 
@@ -71,18 +130,8 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     from recordmill.operators.numbering import number_rows
 
-    order = list_files(spark, paths)
-    lines = load_files(spark, "text", paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.col("value").alias("line"),
-    )
-    # Both forms of a path, with and without escapes, must name the same file.
-    plain = lambda c: F.regexp_replace(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
-    order = order.select("file_index", F.col("path").alias("file"), plain(F.regexp_replace("path", "%", "%25")).alias("_file"))
-    lines = lines.withColumn("_file", plain(F.col("path"))).join(order, "_file")
-    numbered = number_rows(lines.select("file", "file_index", "_split", "_place", "line"), ["file_index", "_split", "_place"], "line_id", 0)
+    lines = read_records(spark, paths, "\n").withColumnRenamed("value", "line")
+    numbered = number_rows(lines, ["file_index", "split", "place"], "line_id", 0)
     first = numbered.groupBy("file").agg(F.min("line_id").alias("_first"))
     return numbered.join(first, "file").select(
         "line_id", "file", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line"

@@ -6,12 +6,7 @@ is SQL NULL, a JSON null is a variant null) and the JSON type of each value.
 
 from __future__ import annotations
 
-import json
-import re
-from itertools import islice
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.functions.text import DECIMAL_RE, INT_RE
@@ -104,57 +99,3 @@ def decimal_field(v: Column, key: str) -> Column:
 def object_keys(doc: Column) -> Column:
     """Distinct top-level keys of a JSON object document."""
     return F.array_distinct(F.json_object_keys(doc))
-
-
-def read_json_arrays(spark, paths: list[str]) -> DataFrame:
-    """Read files that each hold one top-level JSON array of objects into one row per
-    element: ``seq, file, pos, doc``, in file order then element order.
-
-    ``doc`` is the element as JSON text, so key presence and value types survive
-    for the typing rules. A file that is not a JSON array yields no rows.
-    """
-    from recordmill.operators.numbering import number_rows
-    from recordmill.sources.files import list_files, load_files
-
-    order = list_files(spark, paths).withColumnRenamed("path", "file")
-    files = load_files(spark, "binaryFile", paths).select("path", "content")
-    docs = files.mapInPandas(_array_elements, "file string, pos long, doc string")
-    return number_rows(docs.join(order, "file"), ["file_index", "pos"], "seq", 0).select("seq", "file", "pos", "doc")
-
-
-def _array_elements(batches):
-    """The text of each element of the files' top-level arrays, in bounded batches.
-
-    Elements are cut out one after the other, so a file's size does not matter. Nothing
-    comes from a file that is not an array to its end.
-    """
-    decode, gap = json.JSONDecoder().raw_decode, re.compile(r"[ \t\r\n]*")
-
-    def elements(text: str):
-        at = gap.match(text).end()
-        if text[at : at + 1] != "[":
-            raise ValueError("not an array")
-        at = gap.match(text, at + 1).end()
-        while text[at : at + 1] != "]":
-            _, end = decode(text, at)
-            yield text[at:end]
-            at = gap.match(text, end).end()
-            if text[at : at + 1] == ",":
-                at = gap.match(text, at + 1).end()
-            elif text[at : at + 1] != "]":
-                raise ValueError("not an array")
-        if gap.match(text, at + 1).end() != len(text):
-            raise ValueError("text after the array")
-
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            try:
-                text = content.decode("utf-8-sig")
-                count = sum(1 for _ in elements(text))
-            except ValueError:
-                continue
-            found = elements(text)
-            for first in range(0, count, 100):
-                docs = list(islice(found, 100))
-                places = range(first, first + len(docs))
-                yield pd.DataFrame({"file": path, "pos": places, "doc": docs})

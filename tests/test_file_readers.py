@@ -11,9 +11,11 @@ import pytest
 
 from recordmill.plans import buildings as B
 from recordmill.schemas import FILMS
+from recordmill.sources.byte_ranges import records
 from recordmill.sources.changelog import parse_change_log, read_change_lines
 from recordmill.sources.csv import read_csv
-from recordmill.sources.jsondocs import read_json_arrays
+from recordmill.sources.files import read_whole_files
+from recordmill.sources.json_arrays import read_json_arrays
 from recordmill.sources.keyvalue import kv_records, read_kv_lines
 
 
@@ -43,23 +45,75 @@ def test_key_value_files_keep_line_order_and_crlf(spark):
     assert B.typed_buildings(lines).filter("reason = 'missing_field'").count() == 2
 
 
-def test_hidden_file_names_are_refused(spark):
+def test_files_with_hidden_names_load_alone_and_by_pattern(spark):
     folder = tempfile.mkdtemp(prefix="kv-", dir="/tmp")
-    hidden = _write(folder, "_part.text", b"id::1\n=====\n")
-    with pytest.raises(ValueError):
-        read_kv_lines(spark, [hidden])
+    hidden = _write(folder, "_part_1.text", "id::1\r\nname::Дом\n=====\n".encode())
+    _write(folder, "part_2.text", b"id::2\n=====\n")
+    _write(folder, "_SUCCESS", b"")
+    _write(folder, ".part_2.text.crc", b"id::no data\n")
+    first, second = ["id::1\r", "name::Дом", "====="], ["id::2", "====="]
+    for paths, lines in (
+        ([hidden], first), ([folder], first + second), ([folder + "/*.text"], first + second),
+        ([folder + "/_p*"], first), ([folder + "/part_2.text", hidden], second + first),
+    ):
+        rows = read_kv_lines(spark, paths).orderBy("line_id").collect()
+        assert [(r.line_id, r.line) for r in rows] == list(enumerate(lines))
+    content = {os.path.basename(r.path): bytes(r.content) for r in read_whole_files(spark, [folder]).collect()}
+    assert content == {"_part_1.text": "id::1\r\nname::Дом\n=====\n".encode(), "part_2.text": b"id::2\n=====\n"}
+
+
+def test_byte_ranges_hold_each_record_once():
+    folder = tempfile.mkdtemp(prefix="ranges-", dir="/tmp")
+    for separator in (b"\n", b"ab"):
+        parts = [b"x" * n for n in (0, 3, 1, 40, 0, 2)]
+        for data in (separator.join(parts), separator.join(parts) + separator):
+            path = _write(folder, "data", data)
+            for size in (1, 2, 7, 100):
+                found = [r for at in range(0, len(data), size) for r in records(path, at, min(at + size, len(data)), separator)]
+                assert found == parts
 
 
 def test_json_array_files_keep_absent_and_null_keys(spark):
     folder = tempfile.mkdtemp(prefix="json-", dir="/tmp")
     first = _write(folder, "a.json", json.dumps([{"name": "lamp", "price": 5}, {"name": None}]).encode())
     empty = _write(folder, "b.json", b"[]")
-    broken = _write(folder, "c.json", b"{not json")
-    docs = read_json_arrays(spark, [first, empty, broken])
+    docs = read_json_arrays(spark, [first, empty])
     rows = [(r.seq, os.path.basename(r.file), r.pos, json.loads(r.doc)) for r in docs.orderBy("seq").collect()]
     assert rows == [(0, "a.json", 0, {"name": "lamp", "price": 5}), (1, "a.json", 1, {"name": None})]
 
 
+@pytest.mark.parametrize("text", ["", "{not json", '{"a": 1}', '[{"a": 1}', '[{"a": "]}', '[{"a": 1}]]', "5"])
+def test_files_that_are_no_json_array_are_named(spark, text):
+    folder = tempfile.mkdtemp(prefix="json-", dir="/tmp")
+    _write(folder, "good.json", b'[{"a": 1}]')
+    _write(folder, "broken.json", text.encode())
+    with pytest.raises(ValueError, match="broken.json"):
+        read_json_arrays(spark, [folder])
+
+
+def test_json_arrays_are_cut_alike_in_parts_of_any_size(spark):
+    folder = tempfile.mkdtemp(prefix="json-", dir="/tmp")
+    odd = ['}', '{"x": [1, "}"]}', '"', "\\", "\\\"}", "[", "é}{", "\n}", ""]
+    arrays = [
+        [{"name": a, "more": {"list": [b, {"deep": {}}]}} for a in odd for b in odd],
+        [1, "}", [{"a": 1}, {"b": "]"}], {"c": 2}, None, {}, [], "x", 5],
+        [], ["only", "texts"], [{}], [{"a": "}" * 300}] * 3,
+    ]
+    for i, array in enumerate(arrays):
+        _write(folder, f"{'_' * (i % 2)}{i}.json", ("\ufeff" * (i == 0) + json.dumps(array, ensure_ascii=i % 2 == 0, indent=i % 3 or None)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    expected = sorted((f"{'_' * (i % 2)}{i}.json", pos, x) for i, array in enumerate(arrays) for pos, x in enumerate(map(repr, array)))
+    try:
+        for size in ("60", "1000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_json_arrays(spark, [folder]).orderBy("seq").collect()
+            assert [r.seq for r in rows] == list(range(len(expected)))
+            assert sorted((os.path.basename(r.file), r.pos, repr(json.loads(r.doc))) for r in rows) == expected
+            assert [(r.file, r.pos) for r in rows] == sorted((r.file, r.pos) for r in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_with_quoted_commas_reads_with_declared_schema(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     text = (
