@@ -1,12 +1,13 @@
 """The products table kept current from the change log read as a stream.
 
-Lines arrive in ``arrived`` order, and a few arrive late, after lines with a larger
-seq. A line may only take effect once every line with a smaller seq has been
-applied, so lines are held back until the stream has moved ``lateness`` past them:
-with lateness bounded by ``lateness``, every line with seq up to the release mark
-(the largest seq among held lines that arrived at least ``lateness`` before the
-latest arrival seen) has then arrived. Released lines are replayed in seq order;
-the rest stay held in the same snapshot as the products, committed together.
+Lines arrive in ``arrived`` order, and some arrive late, after lines with a larger seq. The
+published products are those after all lines up to a mark, in seq order. The mark follows the
+stream at a distance of ``lateness``, so most late lines still arrive above it and simply wait.
+
+A line that arrives below the mark takes its place all the same. Every version keeps the
+products at its mark and the lines that came with it. The products that late lines name go
+back to the newest version whose mark lies below these lines, and their later lines are
+replayed from there. All other products go on from where they are.
 """
 
 from __future__ import annotations
@@ -23,30 +24,42 @@ from recordmill.sinks.store import TableSetStore
 from recordmill.sources.changelog import parse_change_log
 
 CHANGE_LINE_SCHEMA = "seq bigint, file string, line_no bigint, line string, arrived timestamp"
-
-
-def _advance(store: TableSetStore, lines: DataFrame, max_arrived, release_all: bool, meta_extra: dict) -> None:
-    current = store.read_table("products")
-    held = store.read_table("held")
-    meta = store.meta()
-    pool = lines if held is None else held.unionByName(lines)
-    if release_all:
-        mark = pool.agg(F.max("seq")).first()[0]
-    else:
-        cutoff = max_arrived - datetime.timedelta(seconds=meta["lateness_s"])
-        mark = pool.filter(F.col("arrived") <= F.lit(cutoff)).agg(F.max("seq")).first()[0]
-    applied = meta.get("mark")
-    if mark is None or (applied is not None and mark <= applied):
-        release = pool.limit(0)
-        keep = pool
-        mark = applied
-    else:
-        release = pool.filter(F.col("seq") <= F.lit(mark))
-        keep = pool.filter(F.col("seq") > F.lit(mark))
-    products = replay(current, parse_change_log(release)).select(*PRODUCT_COLUMNS)
+#: Versions that late lines may go back to, besides the first one.
+SAVED_VERSIONS = 30
+
+
+def _advance(store: TableSetStore, lines: DataFrame, newest: datetime.datetime | None, whole: bool, meta_extra: dict) -> None:
+    """Publish the products after ``lines``, the next arrivals; ``whole`` applies every line there is."""
+    meta, version = store.meta(), store.latest_version()
+    mark, saved = meta["mark"], meta["saved"]
+    every = store.read_parts("lines").unionByName(lines)
+    # The mark never goes back. Below it nothing waits, so only lines above it can move it.
+    waiting = every if mark is None else every.where(F.col("seq") > mark)
+    if not whole:
+        waiting = waiting.where(F.col("arrived") <= F.lit(newest - datetime.timedelta(seconds=meta["lateness_s"]))) if newest else waiting.limit(0)
+    ahead = waiting.agg(F.max("seq")).first()[0]
+    new_mark = mark if ahead is None else ahead
+
+    products = store.read_table("products")
+    changes = parse_change_log(every if new_mark is None else every.where(F.col("seq") <= new_mark))
+    late = None if mark is None else lines.where(F.col("seq") <= mark)
+    first_late = None if late is None else late.agg(F.min("seq")).first()[0]
+    if new_mark is None:
+        changes = changes.limit(0)
+    elif first_late is not None:
+        # Versions with a mark at or above a late line lack it. None of them serves as a start again.
+        saved = [x for x in saved if x[1] is None or x[1] < first_late]
+        start, start_mark = saved[-1]
+        names = parse_change_log(late).select("name").distinct()
+        own = changes if start_mark is None else changes.where(F.col("seq") > start_mark)
+        changes = changes.where(F.col("seq") > mark).join(names, "name", "left_anti").unionByName(own.join(names, "name", "left_semi"))
+        products = products.join(names, "name", "left_anti").unionByName(store.read_table("products", start).join(names, "name", "left_semi"), allowMissingColumns=True)
+    elif mark is not None:
+        changes = changes.where(F.col("seq") > mark)
+    saved = [saved[0], *[*saved[1:], [version + 1, new_mark]][-SAVED_VERSIONS:]]
     store.commit_tables(
-        {"products": products, "held": keep},
-        {**meta, **meta_extra, "mark": mark, "max_arrived": max_arrived.isoformat() if max_arrived else None},
+        {"products": replay(products, changes).select(*PRODUCT_COLUMNS), "lines": lines},
+        {**meta, **meta_extra, "mark": new_mark, "saved": saved, "newest": newest.isoformat() if newest else None},
     )
 
 
@@ -59,13 +72,17 @@ def start_change_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream change lines from ``landing_dir`` and keep the products under ``root``."""
+    """Stream change lines from ``landing_dir`` and keep the products under ``root``.
+
+    ``lateness`` only sets how long lines wait for earlier ones. Whatever it is, the
+    products come out as if all lines had arrived in order.
+    """
     store = TableSetStore(spark, f"{root}/state")
     if store.latest_version() is None:
         empty = spark.createDataFrame([], CHANGE_LINE_SCHEMA)
         store.commit_tables(
-            {"products": products.select(*PRODUCT_COLUMNS), "held": empty},
-            {"batch_id": -1, "mark": None, "lateness_s": lateness.total_seconds(), "max_arrived": None},
+            {"products": products.select(*PRODUCT_COLUMNS), "lines": empty},
+            {"batch_id": -1, "mark": None, "saved": [[0, None]], "lateness_s": lateness.total_seconds(), "newest": None},
         )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -73,10 +90,9 @@ def start_change_stream(
         if meta["batch_id"] >= batch_id:
             return
         lines = batch.select("seq", "file", "line_no", "line", "arrived")
-        newest = lines.agg(F.max("arrived")).first()[0]
-        seen = datetime.datetime.fromisoformat(meta["max_arrived"]) if meta.get("max_arrived") else None
-        latest = max(x for x in (newest, seen) if x is not None) if (newest or seen) else None
-        _advance(store, lines, latest, False, {"batch_id": batch_id})
+        arrived = lines.agg(F.max("arrived")).first()[0]
+        seen = datetime.datetime.fromisoformat(meta["newest"]) if meta["newest"] else None
+        _advance(store, lines, max((x for x in (arrived, seen) if x), default=None), False, {"batch_id": batch_id})
 
     stream = spark.readStream.schema(CHANGE_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_stream_checkpoint")
@@ -85,12 +101,11 @@ def start_change_stream(
 
 
 def release_held_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every held line once the log is known to be complete; returns products."""
+    """Apply every line that still waits, as when the log is complete; returns the products."""
     store = TableSetStore(spark, f"{root}/state")
-    meta = store.meta()
-    seen = datetime.datetime.fromisoformat(meta["max_arrived"]) if meta.get("max_arrived") else None
+    newest = store.meta()["newest"]
     empty = spark.createDataFrame([], CHANGE_LINE_SCHEMA)
-    _advance(store, empty, seen, True, {"complete": True})
+    _advance(store, empty, datetime.datetime.fromisoformat(newest) if newest else None, True, {})
     return store.read_table("products")
 
 
