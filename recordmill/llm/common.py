@@ -17,18 +17,34 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def stored(df: DataFrame, name: str, work: WorkFolder | None = None) -> DataFrame:
+    """``df`` written once to the shared folder, or to a step's ``work`` folder, and read back.
 
     Later steps start from the written files, so a lost executor costs only its own
     tasks and rows that depend on the order of evaluation never change.
     """
     spark = df.sparkSession
-    path = job_dir(spark, name)
+    path = work.new(name) if work else job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class WorkFolder:
+    """A new folder for tables that are needed only until a step's result is written."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._path, self._made = spark, job_dir(spark, name), 0
+
+    def new(self, name: str) -> str:
+        self._made += 1
+        return f"{self._path}/{name}-{self._made}"
+
+    def remove(self) -> None:
+        """Delete the folder, which holds nothing but what this object's tables put there."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def map_texts(
     docs: DataFrame,
     start: Callable[[], Callable[[list[str | None]], list[pa.Array]]],

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordmill.llm.common import map_texts, stored, table
+from recordmill.llm.common import WorkFolder, map_texts, stored, table
 from recordmill.session import ship_package
 
 SHINGLE = 5
@@ -173,14 +173,14 @@ def confirm(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     return with_texts.select("a", "b", "text_a", "text_b").mapInPandas(run, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, work: WorkFolder) -> DataFrame:
     """(number, root) for every end of a link: the smallest number that links reach.
 
     Alternates two steps that hang a node's neighbours on its smallest one, until nothing
     changes. Every step is a join and an aggregation, however large a component is.
     """
     edges = links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u < v").distinct()
-    edges, before = stored(edges, "links"), None
+    edges, before = stored(edges, "links", work), None
     while True:
         both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         least = both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
@@ -188,7 +188,7 @@ def components(links: DataFrame) -> DataFrame:
         large = large.unionByName(least.where("m < v").select("v", F.col("m").alias("u"))).where("u < v").distinct()
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v").where("u > m").select(F.col("u").alias("v"), F.col("m").alias("u"))
-        edges = stored(small.unionByName(least.select("v", F.col("m").alias("u"))).distinct(), "links")
+        edges = stored(small.unionByName(least.select("v", F.col("m").alias("u"))).distinct(), "links", work)
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == before:
             break
@@ -335,7 +335,7 @@ def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, threshold: int) ->
     return shingles[order], np.arange(len(order)) < n + 1 + -2 * threshold * n // (100 + threshold)
 
 
-def _crowd_links(crowd: DataFrame, nodes: DataFrame, least: dict[int, int], threshold: int) -> DataFrame:
+def _crowd_links(crowd: DataFrame, nodes: DataFrame, least: dict[int, int], threshold: int, work: WorkFolder) -> DataFrame:
     """Links between the groups of ``crowd`` (number, root), by way of their rarest shingles."""
     texts = crowd.join(nodes.select("number", "text"), "number").select("text", "number", "root")
     counts = _shingle_counts(texts)
@@ -348,14 +348,14 @@ def _crowd_links(crowd: DataFrame, nodes: DataFrame, least: dict[int, int], thre
                 same = [pa.array(np.full(len(keys), x, np.int64)) for x in (number, root)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *same, pa.array(rare)], names=["key", "number", "root", "rare"])
 
-    sharing = stored(texts.mapInArrow(spread, "key long, number long, root long, rare boolean"), "rare")
-    sharing = stored(_mixed(sharing), "sharing")
+    sharing = stored(texts.mapInArrow(spread, "key long, number long, root long, rare boolean"), "rare", work)
+    sharing = stored(_mixed(sharing), "sharing", work)
     stray = F.col("root") != F.col("main")
     sides = sharing.groupBy("key").agg(F.count_if("rare").alias("n_rare"), F.count_if(stray).alias("n_stray")).where("n_rare > 0")
     # Each pair has a rare end and a stray end; the fewer of the two go round.
     few = F.col("n_rare") < F.col("n_stray")
     cells = _cells(sharing.join(sides, "key"), F.when(few, F.col("rare")).otherwise(stray), F.least("n_rare", "n_stray"))
-    found = stored(_compare(cells, nodes, least, cells.count() // ROWS_PER_CALL + 1, "groups"), "candidates")
+    found = stored(_compare(cells, nodes, least, cells.count() // ROWS_PER_CALL + 1, "groups"), "candidates", work)
 
     sizes = crowd.groupBy("root").agg(F.count("*").alias("n")).withColumnRenamed("root", "key")
     sizes = found.groupBy("key").agg(F.count("*").alias("n_probes")).join(sizes, "key")
@@ -375,22 +375,26 @@ def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75,
     """
     spark = docs.sparkSession
     ship_package(spark)
-    numbered = docs.select(
-        F.struct(*keep).alias("kept_row"), F.col(doc_id).alias("id"), "text", F.monotonically_increasing_id().alias("number")
-    )
-    found = sketch(numbered, ["kept_row", "id", "number", "text"])
-    found = stored(found.select("row.*", *[c for c in found.columns if c != "row"]), "sketches")
+    work = WorkFolder(spark, "near-duplicates")
+    extra = [] if "text" in keep else [F.col("text").alias("own_text")]
+    rows = docs.select(F.struct(*keep).alias("row"), F.col(doc_id).alias("id"), *extra, F.monotonically_increasing_id().alias("number"))
+    # Each text is written once, inside the row if that keeps it.
+    rows = stored(rows, "rows")
+    text = F.col("row.text" if "text" in keep else "own_text").alias("text")
+    found = sketch(rows.select("id", "number", text), ["id", "number"])
+    found = stored(found.select("row.*", *[c for c in found.columns if c != "row"]), "sketches", work)
     least = fewest_matches(threshold / 100)
 
     best = F.struct(F.col("id").isNull().alias("no_id"), "id", "number")
     sets = found.where("n_shingles > 0").groupBy("set_key").agg(F.min(best).alias("best"), F.min("number").alias("number"))
-    sets = stored(sets, "sets")
+    sets = stored(sets, "sets", work)
     nodes = found.select("number", "bands", "digest").join(sets.select("number"), "number", "left_semi")
     buckets = nodes.select("number", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("number").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(buckets.join(shared, "key"), "members")
+    members = stored(buckets.join(shared, "key"), "members", work)
     involved = members.select("number").distinct()
-    texts = stored(found.select("number", "text", "digest").join(involved, "number", "left_semi"), "texts")
+    texts = rows.select("number", text).join(found.select("number", "digest").join(involved, "number", "left_semi"), "number")
+    texts = stored(texts, "texts", work)
 
     led = members.where("number != leader").groupBy("number", "leader").agg(F.count("*").alias("n"))
     led = led.groupBy("number").agg(F.max(F.struct("n", (-F.col("leader")).alias("leader"))).alias("x"))
@@ -404,37 +408,40 @@ def group_near_duplicates(docs: DataFrame, keep: list[str], threshold: int = 75,
                 yield batch.iloc[alive][["a", "b"]]
 
     likely = led.join(digest("a"), "a").join(digest("b"), "b").mapInPandas(prune, "a long, b long")
-    links = stored(confirm(likely, texts, threshold), "confirmed")
-    roots = stored(components(links), "roots")
+    links = stored(confirm(likely, texts, threshold), "confirmed", work)
+    roots = stored(components(links, work), "roots", work)
     calls = -(-members.count() // ROWS_PER_CALL) + 1
     grouped = lambda: members.join(roots, "number", "left").select("key", "number", F.coalesce("root", "number").alias("root"))
     stray = F.col("root") != F.col("main")
     strays = _mixed(grouped()).where(F.col("n") > BLOCK).where(stray).groupBy("key").agg(F.count("*").alias("n"))
-    crowded = stored(strays.where(F.col("n") > BLOCK).select("key"), "crowded")
+    crowded = stored(strays.where(F.col("n") > BLOCK).select("key"), "crowded", work)
     if not crowded.isEmpty():
-        crowd = stored(grouped().join(crowded, "key", "left_semi").select("number", "root").distinct(), "crowd")
-        links = links.unionByName(stored(_crowd_links(crowd, texts, least, threshold), "confirmed"))
-        roots = stored(components(links), "roots")
+        crowd = stored(grouped().join(crowded, "key", "left_semi").select("number", "root").distinct(), "crowd", work)
+        links = links.unionByName(stored(_crowd_links(crowd, texts, least, threshold, work), "confirmed", work))
+        roots = stored(components(links, work), "roots", work)
         members = members.join(crowded, "key", "left_anti")
     for give in ("likely", "links"):
         # The crowded buckets are done, so the strays of each bucket fit one block.
         more = _compare(_cells(_mixed(grouped()), stray, F.lit(1)), texts, least, calls, give, threshold)
-        more = stored(more if give == "links" else confirm(more, texts, threshold), "confirmed")
+        more = stored(more if give == "links" else confirm(more, texts, threshold), "confirmed", work)
         if not more.isEmpty():
             links = links.unionByName(more)
-            roots = stored(components(links), "roots")
+            roots = stored(components(links, work), "roots", work)
 
     placed = sets.join(roots, "number", "left").select("set_key", "best", F.coalesce("root", "number").alias("root"))
     first = placed.groupBy("root").agg(F.min("best").alias("first"))
     placed = placed.join(first, "root").select("set_key", "first")
-    result = found.select("kept_row", "id", "number", "n_shingles", "set_key").join(placed, "set_key", "left")
+    result = found.select("id", "number", "n_shingles", "set_key").join(placed, "set_key", "left")
     alone = F.col("first").isNull()
-    return result.select(
-        F.col("kept_row").alias("row"),
+    result = result.select(
+        "number",
         "n_shingles",
         F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
         (alone | (F.col("first.number") == F.col("number"))).alias("first"),
     )
+    result = stored(result, "near-duplicate-groups")
+    work.remove()
+    return rows.select("row", "number").join(result, "number").drop("number")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
