@@ -22,7 +22,7 @@ from recordmill.llm.labelled_pages import LABELLED_PAGES
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|head|title|textarea|select|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|title|textarea|select|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -47,6 +47,8 @@ ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}),
     **dict.fromkeys(_ROWS - {"tr"}, (_ROWS | {"td", "th"}, {"table"})),
 }
+#: Names on elements that hold the whole page tell what else it has, such as a sidebar.
+WHOLE = {"html", "body"}
 MAIN, ASIDE = {"article", "main"}, {"nav", "header", "footer", "aside", "form", "dialog", "button", "fieldset", "menu"}
 #: Words in class names, ids and roles of elements that hold no main text.
 ASIDE_NAMES = re.compile(
@@ -121,10 +123,10 @@ def text_blocks(page: str | None) -> list[tuple[str, int, float, int, bool]]:
         if name not in VOID:
             _, kind, label = holders[-1]
             named = " ".join(filter(None, (x for g in NAMES.findall(found[4]) for x in g)))
-            if ASIDE_NAMES.search(named) or name in ASIDE and not (name == "header" and kind == 1):
-                kind = -1
-            elif name in MAIN:
+            if name in MAIN:
                 kind = 1
+            elif name in ASIDE and not (name == "header" and kind == 1) or name not in WHOLE and ASIDE_NAMES.search(named):
+                kind = -1
             holders.append((name, kind, label or "data-main" in found[4]))
             still_open[name] += 1
     add(page[at:])
@@ -139,7 +141,7 @@ def describe(blocks: list[tuple]) -> np.ndarray:
     return np.hstack([own, padded[:-2], padded[2:], np.array([[b[3]] for b in blocks], float).reshape(-1, 1)])
 
 
-def fit_tree(spark: SparkSession, pages: list[str] = LABELLED_PAGES, depth: int = 5) -> tuple:
+def fit_tree(spark: SparkSession, pages: list[str] = LABELLED_PAGES, depth: int = 7) -> tuple:
     """A decision tree over labelled blocks, as nested (feature, threshold, left, right) and verdicts.
 
     ``pages`` mark the elements that hold main text with ``data-main``.

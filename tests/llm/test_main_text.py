@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from recordmill.llm.main_text import extract, fit_tree, main_text, text_blocks
+from recordmill.llm.main_text import FEATURES, extract, fit_tree, main_text, text_blocks
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +22,7 @@ PAGES = [
     ("<div class='cookie-banner'>We use cookies and so on and so forth on this page for all</div><article><p>Text", "Text"),
     ("<article><header><h1>Title</h1></header><form>Name <input></form><p>Body</p><div class='share'>Share this</div></article>", "Title Body"),
     ("<article><p>One</p><p class='share'>Share this</p><p>Two</p><ul><li class='ad'>Buy<li>Three</ul><p class='promo'>Now<div>Four</div></article>", "One Two Three Four"),
+    ("<html><head><title>T</title><meta charset=x><body class='right-sidebar'><article class='post comments-open'><p>Text</article>", "Text"),
     ("<main><table><tr><td class='sidebar'><table><tr><td>Links</table>More<td>Text<tr><td>End</table><p>Last</main>", "Text End Last"),
 ]
 
@@ -31,6 +32,31 @@ def test_made_up_pages(tree, page, expected):
     assert main_text(page, tree) == expected
 
 
+FURNITURE = [
+    "<nav><ul><li><a href='/'>{}</a></li></ul></nav>", "<footer><p>{}</p></footer>", "<header>{}</header>", "<aside>{}</aside>",
+    "<div class='cookie-notice'>{}</div>", "<div class='ad'><p>{}</p></div>", "<section class='comments'><p>{}</p></section>",
+    "<form><p>{}</p></form>", "<div id='sidebar'><div>{}</div></div>", "<div><a href='/'>{}</a></div>",
+]
+
+
+@pytest.mark.parametrize("size", [5, 50, 500])
+@pytest.mark.parametrize("furniture", FURNITURE)
+def test_furniture_of_any_length_stays_out(tree, furniture, size):
+    other = furniture.format(" ".join(["word"] * size))
+    own = "<p>" + " ".join(["text"] * 40) + "</p>"
+    for before, after in (("<article>", "</article>"), ("<main>", "</main>"), ("", "")):
+        page = f"<body>{other}{before}{own}<p>Short.</p>{own}{after}{other}"
+        assert main_text(page, tree).split() == ["text"] * 40 + ["Short."] + ["text"] * 40
+
+
+def test_the_tree_looks_at_links_and_neighbours(tree):
+    def features(node):
+        return {node[0]} | features(node[2]) | features(node[3]) if isinstance(node, tuple) else set()
+
+    used = {FEATURES[i] for i in features(tree)}
+    assert "links" in used and used & {"words_before", "links_before", "words_after", "links_after"}
+
+
 def test_labels_end_with_their_element():
     labels = {b[0]: b[4] for b in text_blocks("<body><p data-main class='text'>Yes</p><div>Next page</div>")}
     assert labels == {"Yes": True, "Next page": False}
