@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from recordmill.llm.line_rules import judge
+from recordmill.llm.line_rules import clean, judge
 
 
 def plain_counts(text):
@@ -41,5 +41,21 @@ def test_documents_made_of_shared_lines_go(spark):
     assert found[0]["n_shared_words"] == 14 and found[101]["n_shared_words"] == 0
 
 
+def test_the_size_of_a_host_changes_no_verdict(spark):
+    made_of_shared = [(i, "one line that very many documents have in common here\n" + f"own{i}", "h") for i in range(30)]
+    for size in (50, 3000):
+        rows = made_of_shared + [(100 + i, " ".join(f"w{i}x{k}" for k in range(12)), "h") for i in range(size)]
+        found = judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"])
+        assert {r["row"]["doc_id"] for r in found.where("NOT kept").collect()} == set(range(30))
+
+
+def test_shared_lines_leave_the_text(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    rows = [(i, f"Home | News\n{own(i)}\n\n  HOME |  news\r\nThe end {i}", "h") for i in range(25)] + [(99, "Home | News\n" + own(99), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in clean(docs).collect()}
+    assert found == {i: f"{own(i)}\n\nThe end {i}" for i in range(25)} | {99: rows[-1][1]}
+
+
 def test_an_empty_table(odd_docs):
     assert judge(odd_docs.limit(0), ["doc_id"]).collect() == []
