@@ -301,11 +301,11 @@ def shortest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.track_duration_stats(_tracks(spark, tables_dir))
+    return T.track_duration_stats(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def tracks_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.tracks_per_genre(_tracks(spark, tables_dir))
+    return T.tracks_per_genre(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def slowest_recent_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,19 +317,19 @@ def infer_track_values_lossy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_stats_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.track_stats_by_genre(_tracks(spark, tables_dir))
+    return T.track_stats_by_genre(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def tracks_in_both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.tracks_in_both_feeds(T.load_tracks_with_feed(*_track_inputs(spark, tables_dir))[0])
+    return T.tracks_in_both_feeds(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.approx_distinct_artists(_tracks(spark, tables_dir))
+    return T.approx_distinct_artists(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def approx_track_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.approx_track_duration_quantiles(_tracks(spark, tables_dir))
+    return T.approx_track_duration_quantiles(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
 def tracks_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

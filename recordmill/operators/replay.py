@@ -12,6 +12,10 @@ a product that receives a large share of the log costs time in its task but no
 memory. It emits one event per change (its outcome and the state right after it)
 and one final row per product.
 
+Stock, price and availability never look at each other; only a removal ends all three.
+Where only the final rows count, each of them is therefore replayed by itself, so the
+changes of one product spread over several tasks.
+
 Rules, with ``i`` the parameter as an integer (optional sign and ASCII digits) and
 ``d`` as a decimal number or nan, both ignoring surrounding spaces:
 
@@ -125,10 +129,10 @@ def _clean(v):
     return None if _is_null(v) else v
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _scan(batches: Iterator[pd.DataFrame], with_changes: bool = True) -> Iterator[pd.DataFrame]:
     """Walk rows sorted by (name, kind, seq): a product row (kind 0) opens a name,
-    its changes (kind 1) follow. Emits change events and final product states; a
-    product without a name cannot be targeted and is emitted as it is."""
+    its changes (kind 1) follow. Emits final product states, and change events if
+    wanted; a product without a name cannot be targeted and is emitted as it is."""
     current = None
     state = None
     out_cols = ["kind", "seq", "name", "id", "price", "quantity", "isAvailable", "update_count", "alive",
@@ -175,7 +179,7 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if name is None:
                     rows.append(final_row(product))
                     continue
-            if name != current:
+            if name != current or kind == 0:
                 if state is not None:
                     rows.append(final_row(state))
                 current = name
@@ -183,6 +187,10 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if kind == 0:
                 state = product
                 continue
+            if not with_changes:
+                if state is not None and state["alive"]:
+                    apply_change(state, method, _clean(param))
+                continue
             if state is None or not state["alive"]:
                 rows.append(("change", int(seq), name, None, None, None, None, None, None, SKIPPED, None))
                 continue
@@ -195,16 +203,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame([final_row(state)])
 
 
-def replay_events(products: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Change events and final states of replaying ``changes`` onto ``products``.
-
-    ``products`` has ``id, name, price, quantity, isAvailable, update_count`` and
-    any other columns, which travel through the scan unchanged as JSON text in
-    ``rest``. Products with a null name cannot be targeted and are returned as
-    they are. ``changes`` has ``seq, name, method, param``. Returns rows of
-    :data:`EVENT_SCHEMA`: ``kind = 'change'`` per change (its outcome and the
-    product's state right after it) and ``kind = 'final'`` per product.
-    """
+def _scan_rows(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Products and changes in one layout, as the scan reads them."""
     ship_package(products.sparkSession)
     others = [c for c in products.columns if c not in STATE_COLUMNS and c != "name"]
     rest = F.to_json(F.struct(*[F.col(c) for c in others]), {"ignoreNullFields": "false"}) if others else F.lit("{}")
@@ -237,7 +237,20 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
         "param",
         F.lit(None).cast("string").alias("rest"),
     )
-    both = prod.unionByName(chg)
+    return prod.unionByName(chg)
+
+
+def replay_events(products: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Change events and final states of replaying ``changes`` onto ``products``.
+
+    ``products`` has ``id, name, price, quantity, isAvailable, update_count`` and
+    any other columns, which travel through the scan unchanged as JSON text in
+    ``rest``. Products with a null name cannot be targeted and are returned as
+    they are. ``changes`` has ``seq, name, method, param``. Returns rows of
+    :data:`EVENT_SCHEMA`: ``kind = 'change'`` per change (its outcome and the
+    product's state right after it) and ``kind = 'final'`` per product.
+    """
+    both = _scan_rows(products, changes)
     # Hash repartitioning keeps every name in one partition (adaptive execution may
     # merge small partitions but never splits one, unlike a rebalance), which the
     # sequential rules require.
@@ -245,11 +258,37 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
     return shuffled.sortWithinPartitions("name", "kind", "seq").mapInPandas(_scan, EVENT_SCHEMA)
 
 
+def _finals_by_part(products: DataFrame, changes: DataFrame, partitions: int | None) -> DataFrame:
+    """Final rows of named products, whose stock, price and availability are replayed apart."""
+    stock, price, available = range(3)
+    part = (
+        F.when((F.col("kind") == 0) | (F.col("method") == "remove"), F.array(*map(F.lit, (stock, price, available))))
+        .when(F.col("method").isin("quantity_add", "quantity_sub"), F.array(F.lit(stock)))
+        .when(F.col("method").isin("price_percent", "price_abs"), F.array(F.lit(price)))
+        .when(F.col("method") == "available", F.array(F.lit(available)))
+    )
+    own = lambda which, c: F.when(F.col("part") == which, F.col(c)).alias(c)
+    rows = _scan_rows(products, changes).select("*", F.explode(part).alias("part")).select(
+        "name", "kind", "seq", "id", own(price, "price"), "quantity",
+        (F.col("quantity_null") | (F.col("part") != stock)).alias("quantity_null"),
+        own(available, "isAvailable"),
+        F.coalesce(own(stock, "update_count"), F.lit(0)).cast("bigint").alias("update_count"),
+        "method", "param", own(stock, "rest"), "part",
+    )
+    shuffled = rows.repartition(partitions, "name", "part") if partitions else rows.repartition("name", "part")
+    finals = shuffled.sortWithinPartitions("name", "part", "kind", "seq").mapInPandas(functools.partial(_scan, with_changes=False), EVENT_SCHEMA)
+    # Each value is null but in its own part's row.
+    return finals.groupBy("name", "id").agg(
+        *[F.max(c).alias(c) for c in ("price", "quantity", "isAvailable", "rest")],
+        F.sum("update_count").alias("update_count"), F.bool_and("alive").alias("alive"),
+    )
+
+
 def replay(products: DataFrame, changes: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Products after the replay, in one pass over the products: removed products are
-    gone, null-name products pass through, other columns are unchanged."""
+    """Products after the replay: removed products are gone, null-name products pass
+    through, other columns are unchanged."""
     others = [f for f in products.schema.fields if f.name not in STATE_COLUMNS and f.name != "name"]
-    finals = replay_events(products, changes, partitions).filter((F.col("kind") == "final") & F.col("alive"))
+    finals = _finals_by_part(products.filter(F.col("name").isNotNull()), changes, partitions).filter("alive")
     if others:
         schema = StructType(others)
         finals = finals.withColumn("_rest", F.from_json("rest", schema))
@@ -259,4 +298,4 @@ def replay(products: DataFrame, changes: DataFrame, partitions: int | None = Non
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.col("_rest")[f.name].alias(f.name))
-    return finals.select(*cols)
+    return finals.select(*cols).unionByName(products.filter(F.col("name").isNull()))

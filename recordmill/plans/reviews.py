@@ -102,7 +102,9 @@ def high_rated_pairs(reviews: DataFrame, buildings: DataFrame, k: int = 10) -> D
     building id, with the ids kept for ordering."""
     r = reviews.filter(F.col("rating") > 3).select(F.col("id").alias("_review_id"), "name", "rating")
     b = buildings.select(F.col("id").alias("_building_id"), "name", "street", "city")
-    return top_k(r.join(b, "name", "inner"), _high_rated_order(), k)
+    # Each review with a building gives at least one pair, so the first k of them are enough.
+    first = top_k(r.join(b.select("name"), "name", "left_semi"), [F.col("_review_id").asc()], k)
+    return top_k(b.join(F.broadcast(first), "name", "inner").select("name", "_review_id", "rating", "_building_id", "street", "city"), _high_rated_order(), k)
 
 
 def high_rated_reviews_with_address(reviews: DataFrame, buildings: DataFrame, k: int = 10) -> DataFrame:

@@ -121,6 +121,12 @@ def split_tracks(both: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tracks, quarantine
 
 
+def unnumbered_tracks(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The loaded rows without ids, for results that show none: nothing is sorted or stored."""
+    loaded = [c for c in TRACK_COLUMNS if c != "id"]
+    return typed_tracks(lines, docs).filter(F.col("reason").isNull()).select(*loaded, "feed")
+
+
 def load_tracks(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return load_tracks_with_feed(lines, docs)[0].select(*TRACK_COLUMNS)
 

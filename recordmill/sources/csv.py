@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from recordmill.sources.files import list_files, read_records
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files by their header line; only the first line of each file is looked at."""
+    lines = read_records(spark, paths, "\n").where("split = 0")
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).groupBy("header")
+    # One row for each different header; the files' names come from the driver's own listing.
+    return {r.header: r.files for r in first.agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+
 
 def read_csv(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
     """Read CSV files with a header row, quoted fields and doubled quotes.
 
-    Columns are matched by their header names, in any order; further columns are left out.
-    A missing column raises an error, and so does a file whose header differs from the
-    first one's.
+    Columns are matched by each file's own header, in any order; further columns are left
+    out. A file without a declared column raises an error, as does one whose name Spark's
+    reader would skip.
     """
-    read = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    header = read.csv(paths).columns
-    if missing := [name for name in schema.names if name not in header]:
-        raise ValueError(f"the header lacks {missing}")
+    paths = [paths] if isinstance(paths, str) else paths
+    if hidden := [r.path for r in list_files(spark, paths).where("hidden").limit(5).collect()]:
+        raise ValueError(f"CSV files need names that do not start with '_' or '.': {hidden}")
+    reader = lambda: spark.read.option("header", True).option("quote", '"').option("escape", '"')
     declared = {field.name: field for field in schema}
-    found = StructType([declared.get(name, StructField(name, StringType())) for name in header])
-    rows = read.schema(found).option("enforceSchema", False).option("mode", "PERMISSIVE").csv(paths)
-    return rows.select(*schema.names)
+    parts = []
+    for files in _headers(spark, paths).values():
+        header = reader().csv(files[0]).columns
+        if missing := [name for name in schema.names if name not in header]:
+            raise ValueError(f"the header of {files[0]} lacks {missing}")
+        found = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+        parts.append(reader().schema(found).option("enforceSchema", False).option("mode", "PERMISSIVE").csv(files).select(*schema.names))
+    return functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

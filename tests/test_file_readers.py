@@ -175,3 +175,12 @@ def test_csv_columns_are_matched_by_name(spark):
     assert tuple(read_csv(spark, path, FILMS).first()) == (1, "Plain", "Drama", 100, 7.5)
     with pytest.raises(ValueError):
         read_csv(spark, _write(folder, "short.csv", b"film_id,title\n1,x\n"), FILMS)
+
+
+def test_csv_files_with_different_column_orders_load_together(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    _write(folder, "a.csv", b"film_id,title,genre,duration,rating\n1,A,x,10,1.5\n")
+    _write(folder, "b.csv", b"rating,duration,genre,title,film_id,more\r\n2.5,20,y,B,2,z\r\n")
+    _write(folder, "c.csv", b"film_id,title,genre,duration,rating\n3,C,x,,\n")
+    rows = [tuple(r) for r in read_csv(spark, folder, FILMS).orderBy("film_id").collect()]
+    assert rows == [(1, "A", "x", 10, 1.5), (2, "B", "y", 20, 2.5), (3, "C", "x", None, None)]
