@@ -8,7 +8,6 @@ forward algorithm, and a text's is the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 from itertools import chain
@@ -16,19 +15,22 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordmill.llm.common import map_texts, table, tokenizer_file
 from recordmill.session import ship_package
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
-#: Longer runs of letters are cut into stretches of this many characters.
+#: Words of more characters are summed a stretch at a time, as their likelihoods would vanish.
 LONGEST_WORD = 32
+STRETCH = 256
+LONG_WORDS_AT_ONCE = 32
 UNKNOWN = 1e-8
-#: Words whose likelihoods a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Characters of the words whose likelihoods a task remembers before it starts afresh.
+REMEMBERED_CHARACTERS = 3_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -43,12 +45,8 @@ class PieceModel:
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Runs of letters in lower case, each marked at its start and cut at the longest length."""
-    words = LETTERS.findall((text or "").lower())
-    if any(len(w) >= LONGEST_WORD for w in words):
-        step = LONGEST_WORD - 1
-        words = [w[i : i + step] for w in words for i in range(0, len(w), step)]
-    return [WORD_START + w for w in words]
+    """Runs of letters in lower case, each marked at its start."""
+    return [WORD_START + w for w in LETTERS.findall((text or "").lower())]
 
 
 def _codes(words: list[str], length: int) -> np.ndarray:
@@ -95,12 +93,52 @@ def _by_length(words: list[str]):
 def word_log_likelihoods(words: list[str], model: PieceModel) -> np.ndarray:
     """Log likelihood of each word in each language, summed over its segmentations."""
     out = np.zeros((len(words), len(model.languages)))
-    for members, codes in _by_length(words):
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    short = np.flatnonzero(lengths <= LONGEST_WORD)
+    for members, codes in _by_length([words[i] for i in short]):
         rows = _substrings(codes, model.keys, model.longest)
-        out[members] = np.log(np.maximum(_forward(rows, model.probabilities)[-1], 1e-300))
+        out[short[members]] = np.log(np.maximum(_forward(rows, model.probabilities)[-1], 1e-300))
+    by_length = np.argsort(lengths, kind="stable")[len(short) :]
+    for i in range(0, len(by_length), LONG_WORDS_AT_ONCE):
+        members = by_length[i : i + LONG_WORDS_AT_ONCE]
+        out[members] = _long_log_likelihoods([words[i] for i in members], model)
     return out
 
 
+def _long_log_likelihoods(words: list[str], model: PieceModel) -> np.ndarray:
+    """The same sums for words of any length, rescaled on the way.
+
+    Only the sums up to the latest positions are held, as many as the longest piece has
+    characters, so pieces may cross from one stretch into the next.
+    """
+    lengths, longest = np.array([len(w) for w in words]), model.longest
+    # The added row carries a word's sum on unchanged once the word has ended.
+    ended = len(model.probabilities)
+    probabilities = np.vstack([model.probabilities, np.ones(len(model.languages))])
+    recent = np.zeros((longest, len(words), len(model.languages)))
+    recent[-1] = 1
+    scale = np.zeros(recent.shape[1:])
+    for start in range(0, lengths.max(), STRETCH):
+        first, stop = max(start - longest + 1, 0), min(start + STRETCH, lengths.max())
+        codes = _codes([w[first:stop] for w in words], stop - first)
+        # By last character, by first character from the farthest to the nearest, and by word.
+        pieces = np.zeros((stop - first, longest, len(words)), np.int64)
+        for more, found in enumerate(_substrings(codes, model.keys, longest)):
+            pieces[more:, longest - 1 - more] = found.T
+        after = np.arange(first, stop)[:, None] >= lengths
+        pieces *= ~after[:, None]
+        pieces[:, -1][after] = ended
+        for place, rows in enumerate(pieces[start - first :]):
+            total = (recent * probabilities[rows]).sum(axis=0)
+            recent[:-1] = recent[1:]
+            recent[-1] = total
+            if place % 8 == 7:
+                top = recent.max(axis=0)
+                recent /= top
+                scale += np.log(top)
+    return scale + np.log(recent[-1])
+
+
 def estimate_pieces(words: list[str], counts: np.ndarray, pieces: list[str], rounds: int = 4) -> np.ndarray:
     """Expected piece counts of one language's words, by expectation maximisation."""
     keys = np.array([piece_key(p) for p in pieces], np.uint64)
@@ -139,6 +177,7 @@ def fit(labelled: DataFrame, vocabulary: list[str], docs_per_language: int = 100
 
     About ``docs_per_language`` documents of each language are used, chosen by a hash of
     their text; the vocabulary bounds the model. Rows without text or language are ignored.
+    Piece counts of very long words are estimated from stretches of them.
     """
     spark = labelled.sparkSession
     ship_package(spark)
@@ -152,7 +191,9 @@ def fit(labelled: DataFrame, vocabulary: list[str], docs_per_language: int = 100
         for batch in batches:
             found = Counter()
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                found.update((lang, w) for w in letter_words(text))
+                found.update(
+                    (lang, w[i : i + LONGEST_WORD]) for w in letter_words(text) for i in range(0, len(w), LONGEST_WORD)
+                )
             yield pd.DataFrame([(lang, w, n) for (lang, w), n in found.items()], columns=["lang", "word", "n"])
 
     pieces = sorted({p.lower() for p in vocabulary if LETTERS.fullmatch(p.removeprefix(WORD_START) or "a")})
@@ -191,19 +232,21 @@ def identify(docs: DataFrame, model: PieceModel, keep: list[str]) -> DataFrame:
 
     def start():
         model = shared.value
-        names, known = [*model.languages, "und"], {}
+        names, known, held = [*model.languages, "und"], {}, 0
         scores = np.zeros((0, len(model.languages)))
 
         def judge(texts):
-            nonlocal scores
-            if len(known) > REMEMBERED_WORDS:
+            nonlocal scores, held
+            if held > REMEMBERED_CHARACTERS:
                 known.clear()
+                held = 0
                 scores = np.zeros((0, len(model.languages)))
             words = [letter_words(t) for t in texts]
             best, top = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if model.languages:
                 new = [w for w in dict.fromkeys(chain.from_iterable(words)) if w not in known]
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                held += sum(map(len, new))
                 scores = np.vstack([scores, word_log_likelihoods(new, model)])
                 for i, ws in enumerate(words):
                     if ws:

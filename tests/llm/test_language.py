@@ -1,8 +1,20 @@
+import math
 import random
+from fractions import Fraction
 
 import numpy as np
-
-from recordmill.llm.language import _model, estimate_pieces, fit, identify, letter_words, word_log_likelihoods
+import pandas as pd
+
+from recordmill.llm.language import (
+    UNKNOWN,
+    _model,
+    estimate_pieces,
+    fit,
+    identify,
+    letter_words,
+    piece_key,
+    word_log_likelihoods,
+)
 
 #: Made-up languages: syllables that their words are built from.
 SYLLABLES = {"aa": ["the", "ing", "on", "er"], "bb": ["sch", "ung", "ein", "er"], "cc": ["ción", "que", "la", "os"]}
@@ -21,8 +33,6 @@ def all_cuts(word, chance):
 
 
 def test_likelihood_sums_every_segmentation():
-    import pandas as pd
-
     pieces = ["▁", "a", "b", "ab", "aba", "▁a"]
     model = _model(pd.DataFrame({"lang": "xx", "piece": pieces, "n": [4.0, 3.0, 2.0, 5.0, 1.0, 2.0]}))
     smooth = np.array([4.1, 3.1, 2.1, 5.1, 1.1, 2.1])
@@ -32,6 +42,30 @@ def test_likelihood_sums_every_segmentation():
     assert np.allclose(found, [all_cuts(w, chance) for w in words])
 
 
+def test_long_words_are_summed_whole():
+    draw = random.Random(3)
+    pieces = ["▁", "a", "b", "ab", "aba", "▁a", "bbab"]
+    model = _model(pd.DataFrame({"lang": ["xx"] * 7 + ["yy"] * 7, "piece": pieces * 2, "n": range(1, 15)}))
+    words = ["▁" + "".join(draw.choices("abc", [9, 9, 1], k=n)) for n in (10, 31, 32, 255, 256, 257, 520)]
+    found = word_log_likelihoods(words, model)
+    for lang in range(2):
+        chance = {p: float(model.probabilities[np.flatnonzero(model.keys == piece_key(p))[0] + 2, lang]) for p in pieces}
+        for word, likelihood in zip(words, found[:, lang], strict=True):
+            # Exact fractions cannot vanish, however long the word.
+            sums = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                starts = range(max(end - 4, 0), end)
+                unknown = UNKNOWN if word[end - 1] == "c" else 0
+                sums.append(sum(sums[k] * Fraction(chance.get(word[k:end], unknown if k == end - 1 else 0)) for k in starts))
+            exact = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+            assert math.isclose(likelihood, exact, rel_tol=1e-9)
+
+
+def test_only_letters_make_words():
+    assert letter_words("½ ² ③ 7 _") == []
+    assert letter_words("Été²x") == ["▁été", "▁x"]
+
+
 def test_estimation_prefers_the_pieces_words_are_built_from():
     draw = random.Random(1)
     words = sorted(set(letter_words(made_up_text("aa", 400, draw))))
