@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from recordmill.plans import buildings as B
 from recordmill.plans import cinema as C
+from recordmill.plans import product_analyses as PA
 from recordmill.plans import products as P
 from recordmill.plans import reviews as R
+from recordmill.plans import track_analyses as TA
 from recordmill.plans import tracks as T
 from recordmill.plans import audits as A
 from recordmill.session import ensure_checkpoint_dir, job_dir
@@ -210,6 +212,11 @@ def ticket_sales_by_hall_and_date(spark: SparkSession, tables_dir: str) -> DataF
     return C.ticket_sales_by_hall_and_date(sessions, tickets)
 
 
+def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    films, sessions, _ = _cinema(spark, tables_dir)
+    return C.overlapping_sessions(films, sessions)
+
+
 # Reviews
 
 
@@ -332,6 +339,19 @@ def approx_track_duration_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return T.approx_track_duration_quantiles(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
 
 
+def consolidate_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one row per artist and song; the merged tracks stay as they are."""
+    return publish(spark, TA.consolidate_tracks(_tracks(spark, tables_dir)), f"{_out(spark, 'tracks_consolidated')}/tracks")
+
+
+def genre_trends_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TA.genre_trends_by_year(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
+
+
+def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TA.artist_collaborations(T.unnumbered_tracks(*_track_inputs(spark, tables_dir)))
+
+
 def tracks_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.tracks_report_job(spark, *_track_inputs(spark, tables_dir), _out(spark, "tracks_job"))
 
@@ -438,6 +458,23 @@ def change_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.change_outcome_summary(_products(spark, tables_dir), _log(spark, tables_dir))
 
 
+def catalogue_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products = _products(spark, tables_dir)
+    return PA.catalogue_before_after(products, P.replay_product_changes(products, _log(spark, tables_dir)))
+
+
+def product_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.product_stock_ledger(_products(spark, tables_dir), _log(spark, tables_dir))
+
+
+def change_outcomes_hot_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.change_outcomes_hot_product(_products(spark, tables_dir), _log(spark, tables_dir))
+
+
+def product_price_history_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.product_price_history_by_day(_products(spark, tables_dir), _log(spark, tables_dir))
+
+
 # Cross-source audits
 
 

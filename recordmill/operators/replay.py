@@ -192,11 +192,11 @@ def _scan(batches: Iterator[pd.DataFrame], with_changes: bool = True) -> Iterato
                     apply_change(state, method, _clean(param))
                 continue
             if state is None or not state["alive"]:
-                rows.append(("change", int(seq), name, None, None, None, None, None, None, SKIPPED, None))
+                rows.append(("change", int(seq), name, None, None, None, None, None, None, SKIPPED, rest))
                 continue
             outcome = apply_change(state, method, _clean(param))
             rows.append(("change", int(seq), name, state["id"], state["price"], state["quantity"],
-                         state["isAvailable"], state["update_count"], state["alive"], outcome, None))
+                         state["isAvailable"], state["update_count"], state["alive"], outcome, rest))
         if rows:
             yield frame(rows)
     if state is not None:
@@ -235,7 +235,7 @@ def _scan_rows(products: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("update_count"),
         "method",
         "param",
-        F.lit(None).cast("string").alias("rest"),
+        (F.col("rest") if "rest" in changes.columns else F.lit(None)).cast("string").alias("rest"),
     )
     return prod.unionByName(chg)
 
@@ -246,7 +246,8 @@ def replay_events(products: DataFrame, changes: DataFrame, partitions: int | Non
     ``products`` has ``id, name, price, quantity, isAvailable, update_count`` and
     any other columns, which travel through the scan unchanged as JSON text in
     ``rest``. Products with a null name cannot be targeted and are returned as
-    they are. ``changes`` has ``seq, name, method, param``. Returns rows of
+    they are. ``changes`` has ``seq, name, method, param`` and may have a text ``rest``,
+    which comes back with each change. Returns rows of
     :data:`EVENT_SCHEMA`: ``kind = 'change'`` per change (its outcome and the
     product's state right after it) and ``kind = 'final'`` per product.
     """

@@ -3,7 +3,7 @@ the seven cinema statements, orphan audits and per-session figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordmill.operators.summary import top_k
@@ -175,6 +175,36 @@ def films_without_sessions(films: DataFrame, sessions: DataFrame) -> DataFrame:
     return films.join(shown, "film_id", "left_anti").select("film_id", "title")
 
 
+def overlapping_sessions(films: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Sessions that share their hall with others at the same time, with the number of these.
+
+    A session overlaps all that start before its end, but those that end by its start. Both
+    numbers come from running counts over one hall and day, added to the counts of the days
+    before, so a busy hall spreads over many tasks. Sessions without a real date, time or
+    duration are left out.
+    """
+    date = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("date").try_cast("date"))
+    time = F.when(F.col("time").rlike(r"^(\d|[01]\d|2[0-3]):[0-5]\d\z"), F.split("time", ":"))
+    start = F.unix_date(date).cast("bigint") * 1440 + time[0].cast("int") * 60 + time[1].cast("int")
+    running = films.where("duration > 0").select("film_id", "duration")
+    timed = sessions.withColumn("start", start).where("start IS NOT NULL").join(running, "film_id")
+    point = lambda at, starts: F.struct(at.alias("at"), F.lit(starts).alias("starts"))
+    points = timed.select(
+        "session_id", "hall", F.inline(F.array(point(F.col("start"), 1), point(F.col("start") + F.col("duration"), 0)))
+    ).withColumn("day", F.floor(F.col("at") / 1440))
+    # At one minute ends come before starts: sessions that only touch do not overlap.
+    so_far = Window.partitionBy("hall", "day").orderBy("at", "starts").rowsBetween(Window.unboundedPreceding, 0)
+    counted = points.withColumn("n_starts", F.sum("starts").over(so_far)).withColumn("n_ends", F.sum(1 - F.col("starts")).over(so_far))
+    days = points.groupBy("hall", "day").agg(F.sum("starts").alias("s"), F.sum(1 - F.col("starts")).alias("e"))
+    earlier = Window.partitionBy("hall").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("hall", "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("s", "e")])
+    whole = counted.join(before, ["hall", "day"])
+    started = F.max(F.when(F.col("starts") == 0, F.col("n_starts") + F.col("s")))
+    ended = F.max(F.when(F.col("starts") == 1, F.col("n_ends") + F.col("e")))
+    overlaps = whole.groupBy("session_id", "hall").agg((started - ended - 1).alias("overlap_count"))
+    return overlaps.where("overlap_count > 0")
+
+
 def tickets_per_session(sessions: DataFrame, tickets: DataFrame) -> DataFrame:
     """Tickets and revenue per loaded session, zero for sessions without tickets.
 
@@ -331,3 +361,16 @@ FROM l_tickets t JOIN l_sessions s ON s.session_id = t.session_id GROUP BY s.fil
 TICKET_SALES_BY_HALL_AND_DATE_SQL = f"""WITH {_C}
 SELECT s.hall, s.date, count(*) AS ticket_count, sum(t.price) AS revenue
 FROM l_tickets t JOIN l_sessions s ON s.session_id = t.session_id GROUP BY s.hall, s.date"""
+OVERLAPPING_SESSIONS_SQL = f"""WITH {S.cinema()},
+timed AS (
+  SELECT s.session_id, s.hall, f.duration,
+    (TRY_CAST(s.date AS DATE) - DATE '1970-01-01') * 1440
+      + split_part(s.time, ':', 1)::BIGINT * 60 + split_part(s.time, ':', 2)::BIGINT AS start
+  FROM l_sessions s JOIN l_films f ON f.film_id = s.film_id
+  WHERE f.duration > 0 AND regexp_full_match(s.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(s.date AS DATE) IS NOT NULL
+    AND regexp_full_match(s.time, '([0-9]|[01][0-9]|2[0-3]):[0-5][0-9]')
+)
+SELECT a.session_id, a.hall, count(*) AS overlap_count
+FROM timed a JOIN timed b ON a.hall = b.hall AND a.session_id <> b.session_id
+  AND a.start < b.start + b.duration AND b.start < a.start + a.duration
+GROUP BY a.session_id, a.hall"""

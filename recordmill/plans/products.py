@@ -175,13 +175,11 @@ def late_change_lines(log: DataFrame) -> DataFrame:
 
 def change_outcome_summary(products: DataFrame, log: DataFrame) -> DataFrame:
     """Line counts per (method, outcome); method is null for malformed lines."""
-    outcomes = change_outcomes(products, log)
-    methods = parse_change_log(log).select("seq", "method")
-    return (
-        outcomes.join(methods, "seq", "left")
-        .groupBy("method", "outcome")
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
+    changes = parse_change_log(log).withColumn("rest", F.col("method"))
+    events = replay_events(products, changes).filter(F.col("kind") == "change").select(F.col("rest").alias("method"), "outcome")
+    malformed = split_change_lines(log).filter(F.col("field_count") != 3)
+    lines = events.unionByName(malformed.select(F.lit(None).cast("string").alias("method"), F.lit(SKIPPED).alias("outcome")))
+    return lines.groupBy("method", "outcome").agg(F.count(F.lit(1)).alias("line_count"))
 
 
 def most_updated_products(products: DataFrame, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from recordmill import jobs
-from recordmill.plans import buildings, cinema, products, reviews, tracks
+from recordmill.plans import buildings, cinema, product_analyses, products, reviews, track_analyses, tracks
 
 from helpers import assert_same_rows
 
@@ -72,6 +72,14 @@ CASES = [
     (jobs.top_cheap_cosmetics, products.TOP_CHEAP_COSMETICS_SQL),
     (jobs.late_change_lines, products.LATE_CHANGE_LINES_SQL),
     (jobs.change_outcome_summary, products.CHANGE_OUTCOME_SUMMARY_SQL),
+    (jobs.consolidate_tracks, track_analyses.CONSOLIDATED_TRACKS_SQL),
+    (jobs.genre_trends_by_year, track_analyses.GENRE_TRENDS_BY_YEAR_SQL),
+    (jobs.artist_collaborations, track_analyses.ARTIST_COLLABORATIONS_SQL),
+    (jobs.overlapping_sessions, cinema.OVERLAPPING_SESSIONS_SQL),
+    (jobs.catalogue_before_after, product_analyses.CATALOGUE_BEFORE_AFTER_SQL),
+    (jobs.product_stock_ledger, product_analyses.PRODUCT_STOCK_LEDGER_SQL),
+    (jobs.change_outcomes_hot_product, product_analyses.CHANGE_OUTCOMES_HOT_PRODUCT_SQL),
+    (jobs.product_price_history_by_day, product_analyses.PRODUCT_PRICE_HISTORY_BY_DAY_SQL),
 ]
 
 
