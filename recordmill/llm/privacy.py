@@ -69,8 +69,9 @@ def revealing_terms(found: DataFrame, corpus: DataFrame, least_contexts: int, th
     """(entity, term) where the term reveals the entity.
 
     ``found`` has ``number``, ``text`` and ``spans`` of the documents with entities, ``corpus``
-    every text. A term must stand near the entity in ``least_contexts`` different contexts,
-    so copies of one passage are no evidence. It reveals the entity if its mutual information
+    every text. All counts are of documents. A term must stand near the entity in
+    ``least_contexts`` documents with different contexts, so neither copies of one passage nor
+    a document that repeats itself are evidence. It reveals the entity if its mutual information
     is at least ``threshold`` of the entity's information, log(documents / those with it).
     """
     spans = found.select("number", "text", F.explode("spans").alias("x"))
@@ -82,13 +83,15 @@ def revealing_terms(found: DataFrame, corpus: DataFrame, least_contexts: int, th
     terms = F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), 0))
     pairs = near.select("number", "entity", F.xxhash64("context").alias("context"), F.explode(terms).alias("term"))
     together = (
-        pairs.groupBy("entity", "term", "context")
+        pairs.groupBy("entity", "term", "number")
+        .agg(F.min("context").alias("context"))
+        .groupBy("entity", "term", "context")
         .agg(F.count("*").alias("n"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
         .where(F.col("contexts") >= least_contexts)
     )
-    with_entity = near.distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    with_entity = near.select("number", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
     with_term = corpus.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("hash")).groupBy("hash")
     with_term = with_term.agg(F.count("*").alias("n_term"))

@@ -18,36 +18,41 @@ def shard_by_bytes(rows: DataFrame, order: list[str], shards: int, size: str = "
 
     Rows are taken in the order of the columns ``order`` and cut where the sum of ``size``
     passes each equal share, so a shard is at most one row from its share. A row belongs
-    where its middle lies. Repeated rows keep their own places. The names ``shard``, ``slot``
-    and those starting with ``_`` are replaced if present.
+    where its middle lies. Repeated rows keep their own places. Columns named ``shard`` and
+    ``slot`` are replaced; all others come back as they are, whatever their names.
     """
-    rows = rows.drop("shard", "slot")
-    numbered = rows.withColumn("_number", F.monotonically_increasing_id())
-    keys = [*order, "_number"]
-    placed = stored(numbered.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "shards")
-    totals = placed.groupBy("_part").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    keys = [f"key_{i}" for i in range(len(order))] + ["number"]
+    # The row travels in a struct, so its names cannot clash with those used here.
+    numbered = rows.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+        F.col(size).alias("size"),
+        *[F.col(c).alias(f"key_{i}") for i, c in enumerate(order)],
+        F.monotonically_increasing_id().alias("number"),
+    )
+    placed = stored(numbered.repartitionByRange(*keys).withColumn("part", F.spark_partition_id()), "shards")
+    totals = placed.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
-        "_part",
-        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_bytes_before"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        "part",
+        F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"),
     )
-    whole = placed.agg(F.coalesce(F.sum(size), F.lit(0)).alias("_total"))
-    inside = Window.partitionBy("_part").orderBy(*keys)
+    whole = placed.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("total"))
+    inside = Window.partitionBy("part").orderBy(*keys)
     up_to = inside.rowsBetween(Window.unboundedPreceding, 0)
     # One row for each partition, and a single row with the total.
-    summed = placed.join(F.broadcast(totals), "_part").join(F.broadcast(whole))
-    middle = F.col("_bytes_before") + F.sum(size).over(up_to) - F.col(size) / 2
+    summed = placed.join(F.broadcast(totals), "part").join(F.broadcast(whole))
+    middle = F.col("bytes_before") + F.sum("size").over(up_to) - F.col("size") / 2
     sharded = summed.select(
-        *rows.columns,
-        "_part",
-        F.least(F.lit(shards - 1), F.floor(middle * shards / F.greatest("_total", F.lit(1)))).cast("int").alias("shard"),
-        (F.col("_rows_before") + F.row_number().over(inside) - 1).alias("_place"),
+        "row",
+        F.least(F.lit(shards - 1), F.floor(middle * shards / F.greatest("total", F.lit(1)))).cast("int").alias("shard"),
+        (F.col("rows_before") + F.row_number().over(inside) - 1).alias("place"),
     )
     sharded = stored(sharded, "shards")
-    first = sharded.groupBy("shard").agg(F.min("_place").alias("_first"))
+    first = sharded.groupBy("shard").agg(F.min("place").alias("first"))
     return sharded.join(F.broadcast(first), "shard").select(
-        *rows.columns, "shard", (F.col("_place") - F.col("_first")).cast("long").alias("slot")
+        *[F.col("row")[c].alias(c) for c in kept], "shard", (F.col("place") - F.col("first")).cast("long").alias("slot")
     )
 
 

@@ -69,6 +69,14 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     assert not any(terms[i] for i in [*range(300), *range(2000, 2005)])
 
 
+def test_one_document_that_repeats_itself_is_no_evidence(spark):
+    # Made up: an address that one text names in 60 different places, always beside a common word.
+    repeated = " ".join(f"note {i} invoice ab@mail.example.org part {i * 7}" for i in range(60))
+    rows = [(0, repeated)] + [(i, f"invoice for day{i}") for i in range(1, 51)] + [(i, f"nothing on day{i}") for i in range(51, 400)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    assert not [s for r in found.collect() for s in r["spans"] if KINDS[s["kind"]] == "term"]
+
+
 def test_sanitised_text_names_the_kinds(spark):
     text = "mail a@b.cc, call +4111 1111 1111 1111."
     docs = spark.createDataFrame([(text,)], "text string")

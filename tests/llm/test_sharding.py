@@ -25,5 +25,13 @@ def test_shards_are_contiguous_and_balanced(spark, shards):
         assert abs(sum(m[2] for m in members) - sum(r[1] for r in rows) / shards) <= max(sizes)
 
 
+def test_any_column_names_come_back(spark):
+    columns = ["doc_id", "size", "_part", "_total", "part", "row", "number", "a.b"]
+    rows = [(i, 9, *range(i, i + 6)) for i in range(50)]
+    found = shard_by_bytes(spark.createDataFrame(rows, columns), ["doc_id"], 2)
+    assert found.columns == [*columns, "shard", "slot"]
+    assert sorted(tuple(r)[:-2] for r in found.collect()) == rows
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, size long"), ["doc_id"], 3).collect() == []
