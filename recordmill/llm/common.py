@@ -17,15 +17,18 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, work: WorkFolder | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, work: WorkFolder | None = None, group_bytes: int | None = None) -> DataFrame:
     """``df`` written once to the shared folder, or to a step's ``work`` folder, and read back.
 
     Later steps start from the written files, so a lost executor costs only its own
-    tasks and rows that depend on the order of evaluation never change.
+    tasks and rows that depend on the order of evaluation never change. Rows of a megabyte
+    or more need ``group_bytes``: Parquet otherwise holds at least a hundred of them in
+    memory, both when it writes and when it reads.
     """
     spark = df.sparkSession
     path = work.new(name) if work else job_dir(spark, name)
-    df.write.parquet(path)
+    groups = {"parquet.block.size": group_bytes, "parquet.page.size.row.check.min": 1} if group_bytes else {}
+    df.write.options(**groups).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

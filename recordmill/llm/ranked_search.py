@@ -25,6 +25,8 @@ from recordmill.session import ship_package
 #: Words of documents that share a segment, and distinct query words sent to the tasks at once.
 SEGMENT_WORDS = 500_000
 QUERY_WORDS = 200_000
+#: Bytes of segments that a task holds at once while the index is written or read.
+GROUP_BYTES = 16 * 2**20
 #: A word's share of the score is SCALE * tf / (1000 * tf + 8 * m).
 SCALE = 1_000_000_000
 
@@ -101,7 +103,8 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id") -> tuple[DataFrame, int
         if words:
             yield _segment(ids, words, values)
 
-    return stored(rows.mapInArrow(index, ", ".join(f"{c} {kind}" for c, kind in SEGMENT.items())), "ranked-index"), documents
+    segments = rows.mapInArrow(index, ", ".join(f"{c} {kind}" for c, kind in SEGMENT.items()))
+    return stored(segments, "ranked-index", group_bytes=GROUP_BYTES), documents
 
 
 def weigh(items: DataFrame, index: DataFrame, documents: int) -> DataFrame:

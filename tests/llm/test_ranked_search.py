@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from recordmill.llm import ranked_search
@@ -70,3 +71,13 @@ def test_benchmark_items_find_documents_in_the_odd_tables(spark, data_root):
     read = lambda name, key: [tuple(r) for r in spark.read.parquet(f"{data_root}/odd/{name}.parquet").select(key, "text").collect()]
     expected = plain_ranking(read("documents", "doc_id"), read("benchmark", "item_id"))
     assert ordered(matching_documents(spark, f"{data_root}/odd").collect()) == ordered(expected)
+
+
+def test_large_segments_are_written_and_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SEGMENT_WORDS", 500)
+    monkeypatch.setattr(ranked_search, "GROUP_BYTES", 1000)
+    rows = [(i, " ".join(f"w{i * j}" for j in range(500))) for i in range(40)]
+    index, documents = ranked_search.build_index(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert (index.count(), documents) == (40, 40)
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in index.inputFiles()]
+    assert max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)) < 10
