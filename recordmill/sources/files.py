@@ -112,7 +112,8 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     hidden = order.where("hidden")
     if not hidden.isEmpty():
         raw = raw.unionByName(_load_hidden(spark, hidden, "").select("path", F.col("value").alias("content")))
-    return raw.join(order, "path", "inner").select("path", "file_index", "content")
+    # The list of files goes to the contents, which are never shuffled or packed together.
+    return raw.join(F.broadcast(order), "path", "inner").select("path", "file_index", "content")
 
 
 def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:

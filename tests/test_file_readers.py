@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import tempfile
 
+import pandas as pd
 import pytest
 
 from recordmill.plans import buildings as B
 from recordmill.schemas import FILMS
+from recordmill.sources import binary_records
 from recordmill.sources.byte_ranges import records
 from recordmill.sources.changelog import parse_change_log, read_change_lines
 from recordmill.sources.csv import read_csv
@@ -184,3 +187,12 @@ def test_csv_files_with_different_column_orders_load_together(spark):
     _write(folder, "c.csv", b"film_id,title,genre,duration,rating\n3,C,x,,\n")
     rows = [tuple(r) for r in read_csv(spark, folder, FILMS).orderBy("film_id").collect()]
     assert rows == [(1, "A", "x", 10, 1.5), (2, "B", "y", 20, 2.5), (3, "C", "x", None, None)]
+
+
+def test_decoders_take_one_file_at_a_time():
+    # Made up for the test: two files of pickled reviews, handed to a task together.
+    content = [pickle.dumps([{"name": f"{file}-{i}"} for i in range(size)]) for file, size in (("a", 25_000), ("b", 3))]
+    batch = pd.DataFrame({"path": ["a", "b"], "file_index": [0, 1], "content": content})
+    pieces = list(binary_records._decode_reviews(iter([batch])))
+    assert [len(piece) for piece in pieces] == [10_000, 10_000, 5_000, 3]
+    assert [f"{file}-{i}" for file, size in (("a", 25_000), ("b", 3)) for i in range(size)] == [name for piece in pieces for name in piece["name"]]
