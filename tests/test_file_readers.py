@@ -196,3 +196,9 @@ def test_decoders_take_one_file_at_a_time():
     pieces = list(binary_records._decode_reviews(iter([batch])))
     assert [len(piece) for piece in pieces] == [10_000, 10_000, 5_000, 3]
     assert [f"{file}-{i}" for file, size in (("a", 25_000), ("b", 3)) for i in range(size)] == [name for piece in pieces for name in piece["name"]]
+
+
+def test_catalogue_rows_are_handed_on_in_pieces():
+    # Made up for the test: a MessagePack array of 12,000 empty maps.
+    batch = pd.DataFrame({"path": ["a"], "file_index": [0], "content": [b"\xdc" + (12_000).to_bytes(2, "big") + b"\x80" * 12_000]})
+    assert [len(piece) for piece in binary_records._decode_docs(iter([batch]))] == [10_000, 2_000]
