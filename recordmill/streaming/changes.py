@@ -57,8 +57,11 @@ def _advance(store: TableSetStore, lines: DataFrame, newest: datetime.datetime |
     elif mark is not None:
         changes = changes.where(F.col("seq") > mark)
     saved = [saved[0], *[*saved[1:], [version + 1, new_mark]][-SAVED_VERSIONS:]]
+    # Products without a change stay as they are and need no replay.
+    named = changes.select("name").distinct()
+    replayed = replay(products.join(named, "name", "left_semi"), changes).select(*PRODUCT_COLUMNS)
     store.commit_tables(
-        {"products": replay(products, changes).select(*PRODUCT_COLUMNS), "lines": lines},
+        {"products": replayed.unionByName(products.join(named, "name", "left_anti").select(*PRODUCT_COLUMNS)), "lines": lines},
         {**meta, **meta_extra, "mark": new_mark, "saved": saved, "newest": newest.isoformat() if newest else None},
     )
 
@@ -81,7 +84,7 @@ def start_change_stream(
     if store.latest_version() is None:
         empty = spark.createDataFrame([], CHANGE_LINE_SCHEMA)
         store.commit_tables(
-            {"products": products.select(*PRODUCT_COLUMNS), "lines": empty},
+            {"products": replay(products, parse_change_log(empty)).select(*PRODUCT_COLUMNS), "lines": empty},
             {"batch_id": -1, "mark": None, "saved": [[0, None]], "lateness_s": lateness.total_seconds(), "newest": None},
         )
 

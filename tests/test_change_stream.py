@@ -11,6 +11,7 @@ from recordmill.operators.replay import replay
 from recordmill.schemas import PRODUCTS, PRODUCT_COLUMNS
 from recordmill.sources.changelog import parse_change_log
 from recordmill.sinks.store import TableSetStore
+from recordmill.streaming import changes
 from recordmill.streaming.changes import CHANGE_LINE_SCHEMA, release_held_changes, start_change_stream
 from helpers import assert_same_rows
 
@@ -60,3 +61,14 @@ def test_late_lines_take_their_place(spark, out_dir, days):
     start_change_stream(spark, f"{out_dir}/landing", f"{out_dir}/products", products, days * DAY).awaitTermination()
     expected = replay(products, parse_change_log(spark.createDataFrame([*lines, more], CHANGE_LINE_SCHEMA))).select(*PRODUCT_COLUMNS)
     assert_same_rows(TableSetStore(spark, f"{out_dir}/products/state").read_table("products").collect(), expected.collect())
+
+
+def test_only_products_with_changes_are_replayed(spark, out_dir, monkeypatch):
+    replayed = []
+    monkeypatch.setattr(changes, "replay", lambda products, log: replayed.append(products.count()) or replay(products, log))
+    products, _ = made_up(spark, random.Random(0))
+    line = (0, "log", 0, "p1::quantity_add::3", START)
+    spark.createDataFrame([line], CHANGE_LINE_SCHEMA).coalesce(1).write.parquet(f"{out_dir}/landing")
+    start_change_stream(spark, f"{out_dir}/landing", out_dir, products, 0 * DAY).awaitTermination()
+    assert replayed[-1] == 1
+    assert TableSetStore(spark, f"{out_dir}/state").read_table("products").count() == 6
