@@ -11,12 +11,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from recordmill.sources.files import list_files, read_records
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """The files by their header line; only the first line of each file is looked at."""
-    lines = read_records(spark, paths, "\n").where("split = 0")
-    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).groupBy("header")
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each ``file`` with a hash of its header line. Numbers alone are compared, so no line is sorted or kept."""
+    lines = read_records(spark, paths, "\n").where("split = 0").select("file", "place", F.xxhash64("value").alias("line"))
+    return lines.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+
+
+def _alike(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files, those with the same header line together."""
     # One row for each different header; the files' names come from the driver's own listing.
-    return {r.header: r.files for r in first.agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
+    found = _first_lines(spark, paths).groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [r.files for r in found.collect()]
 
 
 def read_csv(spark: SparkSession, paths: list[str] | str, schema: StructType) -> DataFrame:
@@ -32,7 +37,7 @@ def read_csv(spark: SparkSession, paths: list[str] | str, schema: StructType) ->
     reader = lambda: spark.read.option("header", True).option("quote", '"').option("escape", '"')
     declared = {field.name: field for field in schema}
     parts = []
-    for files in _headers(spark, paths).values():
+    for files in _alike(spark, paths):
         header = reader().csv(files[0]).columns
         if missing := [name for name in schema.names if name not in header]:
             raise ValueError(f"the header of {files[0]} lacks {missing}")

@@ -134,6 +134,7 @@ def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = read_records(spark, paths, "\n").withColumnRenamed("value", "line")
     numbered = number_rows(lines, ["file_index", "split", "place"], "line_id", 0)
     first = numbered.groupBy("file").agg(F.min("line_id").alias("_first"))
-    return numbered.join(first, "file").select(
+    # One row per file; shuffled by file instead, all lines of a large one would meet in one task.
+    return numbered.join(F.broadcast(first), "file").select(
         "line_id", "file", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line"
     )

@@ -16,7 +16,7 @@ from recordmill.schemas import FILMS
 from recordmill.sources import binary_records
 from recordmill.sources.byte_ranges import records
 from recordmill.sources.changelog import parse_change_log, read_change_lines
-from recordmill.sources.csv import read_csv
+from recordmill.sources.csv import _first_lines, read_csv
 from recordmill.sources.files import read_whole_files
 from recordmill.sources.json_arrays import read_json_arrays
 from recordmill.sources.keyvalue import kv_records, read_kv_lines
@@ -189,6 +189,16 @@ def test_csv_files_with_different_column_orders_load_together(spark):
     assert rows == [(1, "A", "x", 10, 1.5), (2, "B", "y", 20, 2.5), (3, "C", "x", None, None)]
 
 
+def test_csv_headers_are_found_without_sorting_the_lines(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    for name, header in (("a", b"x,y"), ("b", b"y,x"), ("c", b"x,y")):
+        _write(folder, f"{name}.csv", header + b"\n" + b"1,2\n" * 1000)
+    found = _first_lines(spark, [folder])
+    a, b, c = (r.header for r in found.orderBy("file").collect())
+    assert a == c != b
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_decoders_take_one_file_at_a_time():
     # Made up for the test: two files of pickled reviews, handed to a task together.
     content = [pickle.dumps([{"name": f"{file}-{i}"} for i in range(size)]) for file, size in (("a", 25_000), ("b", 3))]
