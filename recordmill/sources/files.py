@@ -116,6 +116,22 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return raw.join(F.broadcast(order), "path", "inner").select("path", "file_index", "content")
 
 
+def list_streams(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file for steps that read it from its beginning: path, file_index, content.
+
+    ``content`` is null where the step's task opens the file itself, which keeps large files
+    out of rows. Files in stores that only Spark may be able to open come with their content.
+    """
+    order = list_files(spark, paths)
+    opens = F.col("hidden") | F.col("path").startswith("file:")
+    found = order.where(opens).select("path", "file_index", F.lit(None).cast("binary").alias("content"))
+    rest = order.where(~opens).select("path", "file_index")
+    if not rest.isEmpty():
+        raw = load_files(spark, "binaryFile", paths).select("path", "content")
+        found = found.unionByName(raw.join(F.broadcast(rest), "path"))
+    return found
+
+
 def read_whole_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """As :func:`read_whole_files`, with content decoded as UTF-8 text."""
     return read_whole_files(spark, paths).withColumn("content", F.decode("content", "UTF-8"))

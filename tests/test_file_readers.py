@@ -7,6 +7,7 @@ import json
 import os
 import pickle
 import tempfile
+import tracemalloc
 
 import pandas as pd
 import pytest
@@ -212,3 +213,31 @@ def test_catalogue_rows_are_handed_on_in_pieces():
     # Made up for the test: a MessagePack array of 12,000 empty maps.
     batch = pd.DataFrame({"path": ["a"], "file_index": [0], "content": [b"\xdc" + (12_000).to_bytes(2, "big") + b"\x80" * 12_000]})
     assert [len(piece) for piece in binary_records._decode_docs(iter([batch]))] == [10_000, 2_000]
+
+
+def test_a_catalogue_file_is_read_as_its_rows_are_taken(monkeypatch):
+    # Made up for the test: a MessagePack array of 200,000 maps with one text each.
+    folder = tempfile.mkdtemp(prefix="msgpack-", dir="/tmp")
+    path = _write(folder, "_part.msgpack", b"\xdd" + (200_000).to_bytes(4, "big") + (b"\x81\xa1k\xb4" + b"x" * 20) * 200_000)
+    monkeypatch.setattr(binary_records, "BLOCK", 2**16)
+    batch = pd.DataFrame({"path": [path], "file_index": [0], "content": [None]})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, binary_records._decode_docs(iter([batch])))) == 200_000
+        assert tracemalloc.get_traced_memory()[1] < 10 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_damaged_catalogue_file_gives_no_rows(spark):
+    # Made up for the test: one whole array of maps, one cut short, one followed by more, and a lone number.
+    folder = tempfile.mkdtemp(prefix="msgpack-", dir="/tmp")
+    for name, data in (("a", b"\x92\x80\x80"), ("b", b"\x93\x80\x80"), ("c", b"\x91\x80\x80"), ("d", b"\x07"), ("e", b"\x91\x80")):
+        _write(folder, f"{name}.msgpack", data)
+    docs, refused = binary_records.decode_product_msgpack(spark, [folder])
+    assert [(r.seq, r.file[-9], r.pos, r.doc) for r in docs.orderBy("seq").collect()] == [(0, "a", 0, "{}"), (1, "a", 1, "{}"), (2, "e", 0, "{}")]
+    assert [(r.file[-9], r.pos, r.error) for r in refused.orderBy("file").collect()] == [
+        ("b", None, "ValueError: truncated MessagePack data"),
+        ("c", None, "ValueError: trailing bytes after the top-level array"),
+        ("d", None, "top level is not an array"),
+    ]
