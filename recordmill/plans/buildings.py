@@ -14,7 +14,7 @@ from recordmill.operators.summary import summary, top_k
 from recordmill.schemas import BUILDING_COLUMNS
 from recordmill.sinks.export import export_json, report_rows
 from recordmill.sinks.store import publish
-from recordmill.sources.keyvalue import kv_records
+from recordmill.sources.keyvalue import kv_records, lacks_keys
 
 INTEGER_FIELDS = ["id", "zipcode", "floors", "year", "prob_price", "views"]
 TEXT_FIELDS = ["name", "street", "city"]
@@ -36,9 +36,7 @@ def infer_building_values(lines: DataFrame) -> DataFrame:
 def _typed_buildings(records: DataFrame) -> DataFrame:
     """Records with typed columns and a rejection reason (null when loadable)."""
     f = F.col("fields")
-    missing = ~F.forall(
-        F.array(*[F.lit(k) for k in BUILDING_COLUMNS]), lambda k: F.map_contains_key(f, k)
-    )
+    missing = lacks_keys(f, BUILDING_COLUMNS)
     typed = {k: parse_long(f[k]) for k in INTEGER_FIELDS}
     parking = parse_bool_text(f["parking"])
     bad = F.lit(False)

@@ -16,7 +16,7 @@ from recordmill.schemas import TRACK_COLUMNS
 from recordmill.sinks.export import export_json, report_rows
 from recordmill.sinks.store import publish
 from recordmill.sources import jsondocs as J
-from recordmill.sources.keyvalue import kv_records
+from recordmill.sources.keyvalue import kv_records, lacks_keys
 
 TEXT_KEYS = ["artist", "song", "duration_ms", "year", "tempo", "genre", "explicit", "loudness"]
 JSON_KEYS = ["artist", "song", "duration_ms", "year", "tempo", "genre", "explicit", "popularity", "danceability"]
@@ -37,7 +37,7 @@ def text_feed(lines: DataFrame) -> DataFrame:
     (the closing line's line_id) and reason (null when the record loads)."""
     recs = kv_records(lines)
     f = F.col("fields")
-    missing = ~F.forall(F.array(*[F.lit(k) for k in TEXT_KEYS]), lambda k: F.map_contains_key(f, k))
+    missing = lacks_keys(f, TEXT_KEYS)
     cols = {
         "artist": f["artist"],
         "song": f["song"],
@@ -66,36 +66,33 @@ def text_feed(lines: DataFrame) -> DataFrame:
 
 def json_feed(docs: DataFrame) -> DataFrame:
     """Track docs typed as tracks, laid out as :func:`text_feed` (order is seq)."""
-    v = F.col("_v")
-    parsed = docs.select("seq", "file", "pos", J.parse_doc(F.col("doc")).alias("_v"))
-    obj = J.is_object(v)
-    missing = F.lit(False)
-    for k in JSON_KEYS:
-        missing = missing | ~J.present(v, k)
-    missing = obj & missing
-    cols: dict[str, Column] = {}
-    bad = ~obj
-    for k in JSON_KEYS:
+    found = {k: J.Member(k) for k in JSON_KEYS}
+    values = {}
+    for k, member in found.items():
         if k in INTEGER_FIELDS:
-            cols[k] = J.integer_field(v, k)
-            bad = bad | cols[k].isNull()
+            values[k] = member.integer_field()
         elif k in DECIMAL_FIELDS:
-            cols[k] = J.decimal_field(v, k)
-            bad = bad | cols[k].isNull()
+            values[k] = member.decimal_field()
         elif k == "explicit":
-            cols[k] = F.coalesce(J.is_json_string(v, k) & (J.as_string(v, k) == "True"), F.lit(False))
+            values[k] = F.coalesce(member.is_string & (member.text == "True"), F.lit(False))
         else:
+            values[k] = F.when(member.is_string, member.text)
+    values["loudness"] = F.lit(None).cast("double")
+    missing, bad = F.lit(False), ~F.col("is_object")
+    for k, member in found.items():
+        missing = missing | ~member.present
+        if k in INTEGER_FIELDS | DECIMAL_FIELDS:
+            bad = bad | F.col(k).isNull()
+        elif k != "explicit":
             # artist, song and genre are strings; a null is allowed here and makes
             # artist or song a null_required record.
-            cols[k] = F.when(J.is_json_string(v, k), J.as_string(v, k))
-            bad = bad | ~(J.is_json_string(v, k) | J.is_json_null(v, k))
-    null_required = J.is_json_null(v, "artist") | J.is_json_null(v, "song")
-    cols["loudness"] = F.lit(None).cast("double")
-    return project_once(
-        parsed.select(F.lit("json").alias("feed"), "file", F.col("pos").alias("position"), F.col("seq").alias("_ord"), "_v"),
-        ["feed", "file", "position", "_ord"],
-        [_reason(missing, null_required, bad).alias("reason"), *[cols[k].alias(k) for k in TRACK_COLUMNS if k != "id"]],
-    )
+            bad = bad | ~(member.is_string | member.is_null)
+    reason = _reason(F.col("is_object") & missing, found["artist"].is_null | found["song"].is_null, bad)
+    members = J.read_members(docs, ["seq", "file", "pos"], JSON_KEYS)
+    columns = [k for k in TRACK_COLUMNS if k != "id"]
+    typed = project_once(members, members.columns, [values[k].alias(k) for k in columns])
+    place = [F.lit("json").alias("feed"), "file", F.col("pos").alias("position"), F.col("seq").alias("_ord")]
+    return project_once(typed, [*place, *columns], [reason.alias("reason")]).select("feed", "file", "position", "_ord", "reason", *columns)
 
 
 def load_tracks_with_feed(lines: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,9 @@ Input is a DataFrame of lines ``(line_id, file, line_no, line)``: ``line_no`` co
 from 1 within ``file`` and ``line_id`` gives the global input order. Records never
 cross files. A file's last block without a closing ``=====`` is not a record.
 
-Lines are cut into chunks of consecutive line numbers per file. Inside a chunk a
-bounded window finds each line's closing separator, and the records that lie wholly
-in a chunk are assembled in the same stage. Only the few records that straddle a
-chunk boundary take a second, small shuffle. So a single enormous file is processed
+Lines are cut into chunks of consecutive line numbers per file, and a record belongs to the
+chunk in which it closes. Where a chunk ends inside a record, its last lines move on to that
+chunk, so each record is put together in one task. So a single enormous file is processed
 by many tasks, and results do not depend on how the input is split.
 """
 
@@ -30,7 +29,14 @@ def _fields_map(entries):
         entries,
         lambda x: ~F.exists(entries, lambda y: (y["key"] == x["key"]) & (y["line_no"] > x["line_no"])),
     )
-    return F.map_from_entries(F.transform(latest, lambda x: F.struct(x["key"], x["value"])))
+    # Comparing all pairs of entries is only needed where a key repeats.
+    repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    return F.map_from_arrays(*[F.when(repeats, latest[c]).otherwise(entries[c]) for c in ("key", "value")])
+
+
+def lacks_keys(fields, keys: list[str]):
+    """Whether the map ``fields`` lacks any of ``keys``."""
+    return F.size(F.array_except(F.array(*map(F.lit, keys)), F.map_keys(fields))) > 0
 
 
 def kv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -41,68 +47,44 @@ def kv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
     repeated key keeps its last value; other lines are ignored. Records with no
     fields are kept.
     """
-    s = strip(F.col("line"))
-    after = F.expr("substr(_s, instr(_s, '::') + 2)")
-    base = (
-        lines.select("line_id", "file", "line_no", s.alias("_s"))
-        .withColumn("is_sep", F.col("_s") == F.lit(SEPARATOR))
-        .withColumn(
-            "entry",
-            F.when(
-                ~F.col("is_sep") & F.col("_s").contains("::"),
-                F.struct(
-                    F.col("line_no").alias("line_no"),
-                    strip(F.substring_index(F.col("_s"), "::", 1)).alias("key"),
-                    strip(after).alias("value"),
-                ),
-            ),
-        )
-        .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
-        .drop("_s")
+    text = F.col("_s")
+    lines = lines.select("line_id", "file", "line_no", "line", F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"))
+    moves = F.col("closes_in").isNotNull() & (F.col("last_sep").isNull() | (F.col("line_no") > F.col("last_sep")))
+    placed = lines.join(F.broadcast(_open_chunks(lines)), ["file", "chunk"], "left").select(
+        "line_id", "file", "line_no", F.when(moves, F.col("closes_in")).otherwise(F.col("chunk")).alias("chunk"), strip("line").alias("_s")
     )
-    # Running frames only (Spark updates them incrementally): the next separator is a
-    # running minimum in descending line order, the previous one a running maximum.
-    part = Window.partitionBy("file", "chunk")
-    sep_no = F.when(F.col("is_sep"), F.col("line_no"))
-    scanned = base.withColumn(
-        "next_sep",
-        F.min(sep_no).over(part.orderBy(F.col("line_no").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).withColumn(
-        "prev_sep", F.max(sep_no).over(part.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1))
+    # The separators before a line number the records of a chunk.
+    before = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = placed.withColumn("record", F.count(F.when(text == SEPARATOR, 1)).over(before))
+    entry = F.struct(
+        "line_no",
+        strip(F.substring_index(text, "::", 1)).alias("key"),
+        strip(F.expr("substr(_s, instr(_s, '::') + 2)")).alias("value"),
     )
-
-    local_cond = F.col("next_sep").isNotNull() & (F.col("prev_sep").isNotNull() | (F.col("chunk") == 0))
-
-    def assemble(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.max(F.when(F.col("is_sep"), F.col("line_id"))).alias("end_line_id"),
-            F.collect_list("entry").alias("_entries"),
-        ).select(
-            "file",
-            F.col("end").alias("end_line_no"),
-            "end_line_id",
-            _fields_map(F.col("_entries")).alias("fields"),
+    closing = text == SEPARATOR
+    return (
+        numbered.groupBy("file", "chunk", "record")
+        .agg(
+            F.max(F.when(closing, F.col("line_no"))).alias("end_line_no"),
+            F.max(F.when(closing, F.col("line_id"))).alias("end_line_id"),
+            F.collect_list(F.when(~closing & text.contains("::"), entry)).alias("_entries"),
         )
+        .filter(F.col("end_line_no").isNotNull())
+        .select("file", "end_line_no", "end_line_id", _fields_map(F.col("_entries")).alias("fields"))
+    )
 
-    # Records wholly inside one chunk: grouped in the window's own partitioning.
-    local = assemble(scanned.filter(local_cond).withColumnRenamed("next_sep", "end"), ["file", "chunk", "end"])
 
-    # Records that straddle chunks: a tail at the end of a chunk closes at the first
-    # separator of a later chunk; found from a table of one row per chunk.
-    edge = scanned.filter(~local_cond)
-    chunk_firsts = (
-        base.groupBy("file", "chunk")
-        .agg(F.min(sep_no).alias("first_sep"))
-    )
+def _open_chunks(lines: DataFrame) -> DataFrame:
+    """The chunks with a separator in a later chunk of their file: ``last_sep``, the line
+    number of their own last one (or null), and ``closes_in``, the chunk with the next.
+
+    There is at most one row for every chunk, and none for files of one chunk.
+    """
+    sep_no = F.when(F.col("line").contains(SEPARATOR) & (strip("line") == SEPARATOR), F.col("line_no"))
+    chunks = lines.groupBy("file", "chunk").agg(F.max(sep_no).alias("last_sep"))
     later = Window.partitionBy("file").orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_next = chunk_firsts.select("file", "chunk", F.min("first_sep").over(later).alias("later_sep"))
-    edge_resolved = (
-        edge.join(chunk_next, ["file", "chunk"], "left")
-        .withColumn("end", F.coalesce("next_sep", "later_sep"))
-        .filter(F.col("end").isNotNull())
-    )
-    straddling = assemble(edge_resolved, ["file", "end"])
-    return local.unionByName(straddling)
+    next_closing = F.min(F.when(F.col("last_sep").isNotNull(), F.col("chunk"))).over(later)
+    return chunks.withColumn("closes_in", next_closing).filter(F.col("closes_in").isNotNull())
 
 
 def read_kv_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recordmill.plans import buildings as B
 from recordmill.plans import cinema as C
 from recordmill.plans import products as P
+from recordmill.plans import tracks as T
 from recordmill.sources.keyvalue import kv_records
 
 LINE_SCHEMA = "line_id bigint, file string, line_no bigint, line string"
@@ -86,3 +87,30 @@ def test_cinema_conflicts_quarantine_whole_key(spark):
     sessions = spark.createDataFrame([(10, 4, "2024-03-08", "18:45", 1)], "session_id bigint, film_id bigint, date string, time string, hall bigint")
     assert C.action_showtimes(loaded, sessions).count() == 0
     assert [r.title for r in C.films_on_date(loaded, sessions).collect()] == ["D, the film"]
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_record_over_many_chunks_closes_in_the_next_chunk_with_a_separator(spark):
+    first = ["a::1", "=====", *[f"k{i}::{i}" for i in range(9)], "=====", "b::2", "=====", "lost::3"]
+    lines = _lines(spark, [("one", first), ("two", ["c::4", "====="])])
+    whole = {"k" + str(i): str(i) for i in range(9)}
+    for chunk in (1, 2, 3, 5, 1 << 16):
+        found = sorted((r.file, r.end_line_no, r.end_line_id, sorted(r.fields.items())) for r in kv_records(lines, chunk).collect())
+        assert found == [
+            ("one", 2, 1, [("a", "1")]), ("one", 12, 11, sorted(whole.items())), ("one", 14, 13, [("b", "2")]), ("two", 2, 16, [("c", "4")])
+        ]
+
+
+def test_lines_are_put_in_order_once(spark):
+    plan = _plan(kv_records(_lines(spark, [("one", ["a::1", "====="])])))
+    # One window over the lines, and one over the table of chunks.
+    assert plan.count("Window [") == 2
+
+
+def test_documents_are_searched_once_for_each_key(spark):
+    docs = spark.createDataFrame([(0, "f", 0, '{"name": "lamp"}')], "seq bigint, file string, pos bigint, doc string")
+    assert _plan(P.catalogue_records(docs)).count("variant_get(_v#") == 7
+    assert _plan(T.json_feed(docs)).count("variant_get(_v#") == len(T.JSON_KEYS)
