@@ -10,6 +10,7 @@ from recordmill.plans import buildings as B
 from recordmill.plans import cinema as C
 from recordmill.plans import products as P
 from recordmill.plans import tracks as T
+from recordmill.sources.changelog import parse_change_log
 from recordmill.sources.keyvalue import kv_records
 
 LINE_SCHEMA = "line_id bigint, file string, line_no bigint, line string"
@@ -114,3 +115,10 @@ def test_documents_are_searched_once_for_each_key(spark):
     docs = spark.createDataFrame([(0, "f", 0, '{"name": "lamp"}')], "seq bigint, file string, pos bigint, doc string")
     assert _plan(P.catalogue_records(docs)).count("variant_get(_v#") == 7
     assert _plan(T.json_feed(docs)).count("variant_get(_v#") == len(T.JSON_KEYS)
+
+
+def test_change_lines_are_split_once(spark):
+    log = spark.createDataFrame([(0, " lamp::remove:: "), (1, "lamp::remove")], "seq bigint, line string")
+    changes = parse_change_log(log)
+    assert [tuple(r) for r in changes.collect()] == [(0, "lamp", "remove", "")]
+    assert _plan(changes).count("split(") == 1
